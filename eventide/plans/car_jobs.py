@@ -40,7 +40,7 @@ SELECT reading_id, car_id, reason IS NULL AS good, reason FROM (
          CASE WHEN ts_ms IS NULL THEN 'no_time'
               WHEN speed IS NULL THEN 'no_speed'
               WHEN speed < 0 OR speed > 100 OR speed % 5 <> 0 THEN 'bad_speed'
-              WHEN distance IS NULL OR isnan(distance) OR distance < 0 THEN 'bad_distance' END AS reason
+              WHEN distance IS NULL OR (lower(distance::VARCHAR) = 'nan') OR distance < 0 THEN 'bad_distance' END AS reason
   FROM car_readings)
 """
 
@@ -120,12 +120,20 @@ SELECT car_id, count(*)::BIGINT AS readings_in_nyc, avg(speed) AS avg_speed FROM
   SELECT DISTINCT r.reading_id, r.car_id, r.speed
   FROM car_readings r JOIN car_positions p
     ON r.car_id = p.car_id AND abs(p.ts_ms - r.ts_ms) <= 1000
-  WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL AND NOT isnan(p.lon) AND NOT isnan(p.lat)
+  WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL AND NOT (lower(p.lon::VARCHAR) = 'nan') AND NOT (lower(p.lat::VARCHAR) = 'nan')
     AND p.lon::DOUBLE >= -74.05::DOUBLE AND p.lon::DOUBLE <= -73.7::DOUBLE
     AND p.lat::DOUBLE >= 40.5::DOUBLE AND p.lat::DOUBLE <= 41.0::DOUBLE)
 GROUP BY car_id
 """
 
+TELEMETRY_STREAM_INGEST_SQL = """
+SELECT reading_id, car_id, speed, distance, ts_ms, gateway, epoch_ms(ts_ms) AS event_ts FROM car_readings
+"""
+
+DEDUP_READINGS_STREAM_SQL = """
+SELECT DISTINCT reading_id, car_id, speed, distance, ts_ms, gateway FROM car_readings
+"""
+
 # Distance trigger, stated as a recursive walk over each car's readings in order.
 DISTANCE_TRIGGER_FIRINGS_SQL = """
 WITH RECURSIVE n AS (

@@ -10,8 +10,9 @@ from eventide.functions.sql import register_geo_functions
 from eventide.operators import rows
 from eventide.sources.tables import load
 
-# DuckDB statements use the same formulas; decimal literals are cast to DOUBLE explicitly.
-_INSIDE = ("({lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT isnan({lon}) AND NOT isnan({lat}) "
+# DuckDB statements use the same formulas; decimal literals are cast to DOUBLE explicitly, and NaN is
+# recognised from its text form, because DuckDB folds isnan() to false from Parquet column statistics.
+_INSIDE = ("({lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT (lower({lon}::VARCHAR) = 'nan') AND NOT (lower({lat}::VARCHAR) = 'nan') "
            "AND {lon}::DOUBLE >= -74.05::DOUBLE AND {lon}::DOUBLE <= -73.7::DOUBLE "
            "AND {lat}::DOUBLE >= 40.5::DOUBLE AND {lat}::DOUBLE <= 41.0::DOUBLE)")
 _X = "floor((74.05::DOUBLE - abs({lon}::DOUBLE)) / 0.0014::DOUBLE)::INTEGER"
@@ -51,7 +52,7 @@ SELECT trip_id,
   CASE WHEN ok THEN 110.25::DOUBLE * sqrt(a * a + (d * cos(radians(lat2::DOUBLE))) * (d * cos(radians(lat2::DOUBLE)))) END
     AS distance_km_corrected
 FROM (SELECT trip_id, lat2, (lat1 - lat2)::DOUBLE AS a, (lon1 - lon2)::DOUBLE AS d,
-             coalesce(NOT (isnan(lon1) OR isnan(lat1) OR isnan(lon2) OR isnan(lat2)), false) AS ok
+             coalesce(NOT ((lower(lon1::VARCHAR) = 'nan') OR (lower(lat1::VARCHAR) = 'nan') OR (lower(lon2::VARCHAR) = 'nan') OR (lower(lat2::VARCHAR) = 'nan')), false) AS ok
       FROM trips)
 """
 
@@ -60,9 +61,10 @@ SELECT trip_id,
   CASE WHEN ok THEN trunc(degrees(atan2(a, d * cos(lat1::DOUBLE))))::INTEGER + 179 END AS heading,
   CASE WHEN ok THEN (((floor(-degrees(atan2(a + 0.0::DOUBLE, d * cos(radians(lat1::DOUBLE)) + 0.0::DOUBLE)))::INTEGER
                       % 360) + 360) % 360) END AS heading_corrected
-FROM (SELECT trip_id, lat1, (lat2 - lat1)::DOUBLE AS a, (lon2 - lon1)::DOUBLE AS d,
-             coalesce(NOT (isnan(lon1) OR isnan(lat1) OR isnan(lon2) OR isnan(lat2)), false) AS ok
-      FROM trips)
+FROM (SELECT trip_id, CASE WHEN ok THEN lat1 END AS lat1, CASE WHEN ok THEN (lat2 - lat1)::DOUBLE END AS a,
+             CASE WHEN ok THEN (lon2 - lon1)::DOUBLE END AS d, ok
+      FROM (SELECT *, coalesce(NOT ((lower(lon1::VARCHAR) = 'nan') OR (lower(lat1::VARCHAR) = 'nan') OR (lower(lon2::VARCHAR) = 'nan') OR (lower(lat2::VARCHAR) = 'nan')), false) AS ok
+            FROM trips))
 """
 
 

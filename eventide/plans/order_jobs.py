@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import approx, keyed, rows
+from eventide.operators import approx, keyed, rows, timeops
 from eventide.session import run_dir
 from eventide.sources.tables import load, utc_day_of_ts
 
@@ -102,6 +102,15 @@ WHERE product_name IS NOT NULL GROUP BY product_name
 """
 
 
+SLIDING_ORDER_REVENUE_SQL = """
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS orders,
+       sum(price)::BIGINT AS revenue
+FROM (SELECT price, time_bucket(INTERVAL 15 MINUTE, order_ts) - k * INTERVAL 15 MINUTE AS ws
+      FROM regular_orders, range(4) AS t(k))
+GROUP BY ws
+"""
+
+
 def price_bands() -> dict:
     """Price bands of the split job, in order: the first that holds takes the row."""
     return {
@@ -215,3 +224,11 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     both = rows.merge_streams(regular(spark, root).select("product_name", "customer_name"),
                               vip(spark, root).select("product_name", "customer_name"))
     return approx.distinct_count(both, "product_name", "customer_name", "customers")
+
+
+def sliding_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue in one-hour event-time windows sliding every fifteen minutes."""
+    out = timeops.window_agg(regular(spark, root), [], "order_ts", "1 hour",
+                             [F.count(F.lit(1)).alias("orders"), F.sum("price").cast("long").alias("revenue")],
+                             "15 minutes")
+    return out.select("window_start", "window_end", "orders", "revenue")
