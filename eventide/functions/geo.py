@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -138,7 +140,7 @@ def heading_corrected(lon1, lat1, lon2, lat2) -> Column:
     return F.when(usable(lon1, lat1, lon2, lat2), F.pmod(deg, F.lit(360)).cast("int"))
 
 
-def path_cells(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC) -> Column:
+def path_cells_expr(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC) -> Column:
     """The cells a straight trip crosses, as ``array<int>``, walking from its western end.
 
     The walk starts at the end with the smaller column (the start if equal), with slope
@@ -148,6 +150,9 @@ def path_cells(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC
     follows a diagonal with one more move against the new row (a missing ``else``), which skips a
     cell; ``corrected=True`` makes the diagonal a single move. Both walks end within ``dx + dy``
     moves, so a bounded ``aggregate`` over ``sequence`` runs them without Python.
+
+    This form is a pure column expression, but Spark interprets the lambda and copies the array on
+    every step; ``path_cells`` gives the same lists much faster.
     """
     x1, y1, x2, y2 = cell_x(lon1, grid), cell_y(lat1, grid), cell_x(lon2, grid), cell_y(lat2, grid)
     swap = x1 > x2
@@ -182,3 +187,75 @@ def path_cells(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC
         return F.when(going, moved).otherwise(acc)
 
     return F.aggregate(F.sequence(F.lit(1), moves), init, step, lambda acc: acc["cells"])
+
+
+def walk_cells(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, corrected: bool,
+               columns: int = 250) -> list[np.ndarray]:
+    """The stepping rule of ``path_cells_expr`` for many trips at once, in numpy.
+
+    All trips take their k-th move together; a trip drops out once it has reached its end, so the
+    loop runs as many times as the longest path and each pass is one vector operation.
+    """
+    n = len(x1)
+    swap = x1 > x2
+    xs, ys = np.where(swap, x2, x1).astype(np.int64), np.where(swap, y2, y1).astype(np.int64)
+    xe, ye = np.where(swap, x1, x2).astype(np.int64), np.where(swap, y1, y2).astype(np.int64)
+    m = (ye - ys).astype(np.float64) / ((xe - xs).astype(np.float64) + 1e-8)
+    x, y = xs.copy(), ys.copy()
+    trips, steps, cells = [np.arange(n)], [np.zeros(n, np.int64)], [xs + columns * ys]
+    limit = int(((xe - xs) + np.abs(ye - ys)).max(initial=0)) + 2
+    step = 0
+    active = np.flatnonzero((x < xe) | (y != ye))
+    while len(active) and step < limit:
+        step += 1
+        xa, ya, ma, ysa = x[active], y[active], m[active], ys[active].astype(np.float64)
+        base = (xa - xs[active]).astype(np.float64) + 0.5
+        t_up = base * ma + ysa - 0.5
+        t_dn = base * ma + ysa + 0.5
+        diag_up = (t_up > ya - 0.05) & (t_up < ya + 0.05)
+        diag_dn = (t_dn > ya - 0.05) & (t_dn < ya + 0.05)
+        up_x = np.where(diag_up | (t_up < ya), xa + 1, xa)
+        up_y = np.where(diag_up, ya + 1, np.where(t_up < ya, ya, ya + 1))
+        if corrected:
+            dn_x = np.where(diag_dn | (t_dn > ya), xa + 1, xa)
+            dn_y = np.where(diag_dn, ya - 1, np.where(t_dn > ya, ya, ya - 1))
+        else:
+            y_after = np.where(diag_dn, ya - 1, ya)
+            x_after = np.where(diag_dn, xa + 1, xa)
+            dn_x = np.where(t_dn > y_after, x_after + 1, x_after)
+            dn_y = np.where(t_dn > y_after, y_after, y_after - 1)
+        nx = np.where(ma > 0, up_x, dn_x)
+        ny = np.where(ma > 0, up_y, dn_y)
+        x[active], y[active] = nx, ny
+        trips.append(active)
+        steps.append(np.full(len(active), step, np.int64))
+        cells.append(nx + columns * ny)
+        still = (nx < xe[active]) | (ny != ye[active])
+        active = active[still]
+    trip_ix = np.concatenate(trips)
+    order = np.lexsort((np.concatenate(steps), trip_ix))
+    flat = np.concatenate(cells)[order].astype(np.int32)
+    counts = np.bincount(trip_ix, minlength=n)
+    return np.split(flat, np.cumsum(counts)[:-1]) if n else []
+
+
+def _walk_series(corrected: bool, columns: int):
+    def run(x1: pd.Series, y1: pd.Series, x2: pd.Series, y2: pd.Series) -> pd.Series:
+        known = (x1.notna() & y1.notna() & x2.notna() & y2.notna()).to_numpy()
+        out = pd.Series([None] * len(x1), dtype=object)
+        if known.any():
+            walked = walk_cells(x1[known].to_numpy(np.int64), y1[known].to_numpy(np.int64),
+                                x2[known].to_numpy(np.int64), y2[known].to_numpy(np.int64), corrected, columns)
+            out[np.flatnonzero(known)] = pd.Series(walked, dtype=object).to_numpy()
+        return out
+    return run
+
+
+def path_cells(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC) -> Column:
+    """The cells a straight trip crosses, as ``array<int>`` (same lists as ``path_cells_expr``).
+
+    Cells of both ends are computed by Spark; the walk runs as a vectorized pandas UDF over
+    Arrow batches, stepping every trip of a batch at once.
+    """
+    walk = F.pandas_udf(_walk_series(corrected, grid.columns), "array<int>")
+    return walk(cell_x(lon1, grid), cell_y(lat1, grid), cell_x(lon2, grid), cell_y(lat2, grid))

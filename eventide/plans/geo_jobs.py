@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions import geo
 from eventide.functions.sql import register_geo_functions
 from eventide.operators import rows
+from eventide.session import ship_package
 from eventide.sources.tables import load
 
 # DuckDB statements use the same formulas; decimal literals are cast to DOUBLE explicitly, and NaN is
@@ -170,9 +171,15 @@ def hot_cells_hourly(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("hour_start", "cell").agg(F.count(F.lit(1)).alias("points")))
 
 
-def cell_paths(df: DataFrame, corrected: bool) -> DataFrame:
-    """Every inside trip with the list of cells its straight path crosses."""
-    return inside_trips(df).select("trip_id", geo.path_cells("lon1", "lat1", "lon2", "lat2", corrected).alias("cells"))
+def cell_paths(df: DataFrame, corrected: bool, vectorized: bool = True) -> DataFrame:
+    """Every inside trip with the list of cells its straight path crosses.
+
+    ``vectorized=False`` runs the walk as a pure column expression instead of the numpy kernel.
+    """
+    if vectorized:
+        ship_package(df.sparkSession)
+    walk = geo.path_cells if vectorized else geo.path_cells_expr
+    return inside_trips(df).select("trip_id", walk("lon1", "lat1", "lon2", "lat2", corrected).alias("cells"))
 
 
 def trip_cell_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -52,3 +52,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_expression_walk_matches_sql(spark, odd, corrected):
+    trips = spark.read.parquet(f"{odd}/trips.parquet")
+    sql = geo_jobs.TRIP_CELL_PATHS_CORRECTED_SQL if corrected else geo_jobs.TRIP_CELL_PATHS_SQL
+    assert_same(geo_jobs.cell_paths(trips, corrected, vectorized=False), odd, sql)
