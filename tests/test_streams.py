@@ -165,7 +165,7 @@ def test_speed_quantiles_rank_error(spark, odd):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (car, col, v)
-            assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_idle_alerts_are_real_gaps(spark, odd):
