@@ -88,6 +88,8 @@ def running_agg(df: DataFrame, keys: str | Sequence[str] | None, order: Sequence
     bucket = F.floor(F.col(order[0]) / F.lit(bucket_width)).cast("long")
     x = df.withColumn("_value", value).withColumn("_bucket", bucket)
 
+    # Bucket totals are a separate partial aggregation: it reads only the key, order and value
+    # columns and shuffles one row per (key, bucket) and task, not the rows themselves.
     totals = x.groupBy(*keys, "_bucket").agg(agg("_value").alias("_total"))
     prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
@@ -112,9 +114,7 @@ def running_agg(df: DataFrame, keys: str | Sequence[str] | None, order: Sequence
 def running_sum(df: DataFrame, key: str | Sequence[str] | None, value: str | Column, order: Sequence[str],
                 out: str = "running_sum", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """The per-key sum so far, for every record, as a 64-bit integer for integral values."""
-    v = _col(value)
-    res = running_agg(df, key, order, v, "sum", out, bucket_width)
-    return res
+    return running_agg(df, key, order, _col(value), "sum", out, bucket_width)
 
 
 def running_count(df: DataFrame, key: str | Sequence[str] | None, order: Sequence[str],
@@ -153,17 +153,24 @@ def keyed_reduce(df: DataFrame, key: str, lift: Callable[[pd.DataFrame], pd.Data
     """Folds each key's records with a user-supplied associative, commutative reduce.
 
     ``lift`` turns a pandas batch of input rows into state rows (``key`` plus the state columns of
-    ``schema``). ``combine`` merges state rows into one row per key. Each partition is reduced in
-    Python as its Arrow batches stream by, so only one state row per key and partition is
-    shuffled; the final merge sees at most one row per input partition for any key.
+    ``schema``). ``combine`` merges state rows into one row per key, for any number of keys at once.
+    Each partition is reduced as its Arrow batches stream by, so only one state row per key and
+    partition is shuffled; after hash-partitioning the states by key, a second pass merges them,
+    again one vectorized ``combine`` per batch rather than one Python call per key.
     """
-    def partial(batches):
+    def fold(batches, first):
         acc = None
         for pdf in batches:
-            part = combine(lift(pdf))
+            part = combine(lift(pdf)) if first else pdf
             acc = part if acc is None else combine(pd.concat([acc, part], ignore_index=True))
         if acc is not None:
-            yield acc
+            yield combine(acc) if not first else acc
+
+    def partial(batches):
+        return fold(batches, True)
+
+    def final(batches):
+        return fold(batches, False)
 
     states = df.mapInPandas(partial, schema)
-    return states.groupBy(key).applyInPandas(combine, schema)
+    return states.repartition(key).mapInPandas(final, schema)
