@@ -164,3 +164,41 @@ def sort_positions(df: DataFrame, order: Sequence[Column], out: str = "position"
     offsets = counts.select("_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off"))
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(out, F.col("_off") + local + 1).drop("_pid", "_mid", "_off"))
+
+
+def over_time(df: DataFrame, key: str, ts: str, preceding: int, aggs: Mapping[str, Column],
+              bucket_width: int | None = None) -> DataFrame:
+    """OVER aggregation ordered by an integer time: each row's frame is ``[ts - preceding, ts]``.
+
+    Same as ``trailing_frame``; the name follows SQL's ``OVER (... RANGE BETWEEN n PRECEDING ...)``.
+    """
+    return trailing_frame(df, key, ts, preceding, aggs, bucket_width)
+
+
+def trailing_max_by(df: DataFrame, key: str, ts: str, by: str, order: str, horizon: int,
+                    payload: Sequence[str] = (), prefix: str = "top_", bucket_width: int | None = None) -> DataFrame:
+    """For every row, the row of its key with the highest ``by`` among those with
+    ``ts - horizon < t <= ts`` (integer times), the smallest ``order`` winning ties.
+
+    Adds ``prefix + order`` and ``prefix + by`` (and the payload columns); null ``by`` never wins.
+    """
+    fields = [F.col(by).alias("_by"), (-F.col(order)).alias("_tie"), F.col(order).alias(order)]
+    fields += [F.col(c).alias(c) for c in payload if c not in (by, order)]
+    if by != order:
+        fields.append(F.col(by).alias(f"_{by}"))
+    best = F.max(F.when(F.col(by).isNotNull(), F.struct(*fields)))
+    out = trailing_frame(df, key, ts, horizon - 1, {"_best": best}, bucket_width)
+    cols = [F.col(f"_best.{order}").alias(prefix + order), F.col("_best._by").alias(prefix + by)]
+    cols += [F.col(f"_best.{c}").alias(prefix + c) for c in payload if c not in (by, order)]
+    return out.select(*[c for c in out.columns if c != "_best"], *cols)
+
+
+def sort_by_time(df: DataFrame, ts: str, *then: str, out: str = "position") -> DataFrame:
+    """All rows sorted by ``ts`` (nulls last) and then ``then``, with a 1-based ``out`` position."""
+    order = [F.col(ts).asc_nulls_last()] + [F.col(c).asc() for c in then]
+    return sort_positions(df, order, out)
+
+
+def combined_watermark(df: DataFrame, source: str, ts: str) -> DataFrame:
+    """Event-time progress of several inputs: newest time per source, and their minimum."""
+    return source_watermarks(df, source, ts)

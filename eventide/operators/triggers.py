@@ -195,3 +195,8 @@ def top_speed(df: DataFrame, horizon: int, threshold: float = 50.0, key: str = "
                 yield pd.concat(res, ignore_index=True)
 
     return rows.mapInPandas(scan, TOP_SPEED_SCHEMA)
+
+
+def delta_trigger(df: DataFrame, key: str, order: str, measure: str, threshold: float) -> DataFrame:
+    """Generic name of ``distance_firings``: records whose measure grew by more than ``threshold``."""
+    return distance_firings(df, key, order, measure, threshold)

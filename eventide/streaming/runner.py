@@ -141,3 +141,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def run_recoverable(stream: DataFrame, sink: Callable[[DataFrame, int], None] | None, checkpoint: str,
+                    **options) -> StreamingQuery:
+    """Runs ``stream`` from its checkpoint: after a stop or crash it resumes after the last
+    committed batch. Exactly-once output needs a replayable source (files) and a sink that is
+    idempotent per batch (``BatchTable``, ``VersionedTable`` or the file sink)."""
+    return run_available(stream, sink, checkpoint, **options)

@@ -171,3 +171,18 @@ def idle_alerts(readings: DataFrame, idle_ms: int = 60_000, delay: str = "10 min
              .withWatermark("event_ts", delay).select("car_id", "ts_ms", "event_ts"))
     return timed.groupBy("car_id").applyInPandasWithState(
         _idle_fn(idle_ms), IDLE_ALERT_SCHEMA, "last_ts long", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def process_keyed(df: DataFrame, key: str, processor, schema: str, state_schema: str,
+                  time_mode: str = "none") -> DataFrame:
+    """User logic with keyed state and timers on a stream (or table).
+
+    ``processor(key, chunks, state)`` yields pandas frames of ``schema``; ``state`` is Spark's
+    ``GroupState`` (``get``, ``update``, ``remove``, ``setTimeoutDuration``,
+    ``setTimeoutTimestamp``, ``getCurrentWatermarkMs``, ``hasTimedOut``). ``time_mode`` picks the
+    timers: ``"none"``, ``"processing"`` or ``"event"`` (the input then needs a watermark).
+    """
+    timeout = {"none": GroupStateTimeout.NoTimeout, "processing": GroupStateTimeout.ProcessingTimeTimeout,
+               "event": GroupStateTimeout.EventTimeTimeout}[time_mode]
+    ship_package(df.sparkSession)
+    return df.groupBy(key).applyInPandasWithState(processor, schema, state_schema, "append", timeout)
