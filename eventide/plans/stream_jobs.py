@@ -25,12 +25,6 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 LEADER_TABLE_SCHEMA = "product_name string, order_id bigint, price int, customer_name string, order_ts timestamp"
 
 
-def _replayed(spark: SparkSession, root: str, name: str, base: str, files: int, order: str) -> DataFrame:
-    """The table ``name`` replayed as ``files`` ordered files, read one file per micro-batch."""
-    stream.replay_as_files(load(spark, root, name), f"{base}/input", files, [order])
-    return stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS[name], max_files=1)
-
-
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running count of every word after each of its occurrences, on a stream of text lines.
 
@@ -66,13 +60,17 @@ def sql_stream_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_after: int = 2) -> DataFrame:
-    """Word count over several input files, stopped after some micro-batches and restarted.
+    """Word count over several input files, stopped and restarted from its checkpoint.
+
+    The first file is counted and the query ends; the other files arrive, the query starts again,
+    is stopped after ``stop_after`` batches (possibly while one is running) and is resumed.
 
     The counts are checkpointed keyed state; the sink writes one table version per batch, so a
     batch replayed after the restart rewrites its own version instead of counting twice.
     """
     base = run_dir(spark, "restartable-word-count")
-    stream.replay_as_files(load(spark, root, "text_lines"), f"{base}/input", files, ["line_id"])
+    replay = stream.Replay(load(spark, root, "text_lines"), f"{base}/input", files, ["line_id"])
+    replay.write(0, 1)
     sink = VersionedTable(f"{base}/table", _word_count_merge)
 
     def counts():
@@ -80,6 +78,8 @@ def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_
         tokens = lines.select(F.explode(text.token_array("line")).alias("word"))
         return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
+    run_available(counts(), sink, f"{base}/checkpoint", "update")
+    replay.write(1)
     run_available(counts(), sink, f"{base}/checkpoint", "update", stop_after_batches=stop_after)
     run_available(counts(), sink, f"{base}/checkpoint", "update")
     return sink.read(spark, WORD_COUNT_SCHEMA)
@@ -88,8 +88,9 @@ def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_
 def product_price_leader(spark: SparkSession, root: str) -> DataFrame:
     """For every order of the regular stream, its product's highest-priced order so far.
 
-    Per-product state survives a restart: the stream is stopped after its first micro-batch and
-    resumed from the checkpoint. One text line per output row.
+    Per-product state survives a restart: the stream consumes the first half of the orders and
+    stops; the second half arrives and the stream resumes from its checkpoint. One text line per
+    output row.
     """
     base = run_dir(spark, "product-price-leader")
     sink = BatchTable(f"{base}/out", ["order_id", "product_name", "leader_order_id", "leader_price",
@@ -99,8 +100,10 @@ def product_price_leader(spark: SparkSession, root: str) -> DataFrame:
         return stateful.price_leaders(stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"],
                                                          max_files=1))
 
-    stream.replay_as_files(load(spark, root, "regular_orders"), f"{base}/input", 2, ["order_id"])
-    run_available(leaders(), sink, f"{base}/checkpoint", stop_after_batches=1)
+    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 2, ["order_id"])
+    replay.write(0, 1)
+    run_available(leaders(), sink, f"{base}/checkpoint")
+    replay.write(1)
     run_available(leaders(), sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.LEADER_SCHEMA)
 
@@ -123,15 +126,21 @@ def _top_speed(spark: SparkSession, root: str, horizon: int, job: str) -> DataFr
         readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
         return stateful.top_speed(timeops.with_event_time(readings, "ts_ms"), horizon)
 
-    stream.replay_as_files(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
-    run_available(firings(), sink, f"{base}/checkpoint", stop_after_batches=1)
+    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
+    replay.write(0, 1)
+    run_available(firings(), sink, f"{base}/checkpoint")
+    replay.write(1)
     run_available(firings(), sink, f"{base}/checkpoint")
     return sink.read(spark, "car_id int, fire_reading_id bigint, reading_id bigint, speed int, distance double, "
                             "ts_ms bigint")
 
 
 def car_top_speed(spark: SparkSession, root: str) -> DataFrame:
-    """Top speed reported every 50 m with the coded 10 ms eviction horizon, as a restarted stream."""
+    """Top speed reported every 50 m with the coded 10 ms eviction horizon.
+
+    The readings arrive as a stream in two parts with a stop in between; each car's buffer and
+    anchor are restored from the checkpoint. One text line per firing.
+    """
     return _top_speed(spark, root, 10, "car-top-speed")
 
 
@@ -147,13 +156,17 @@ def telemetry_stream_ingest(spark: SparkSession, root: str, files: int = 3) -> D
     is never written twice, and readers see each input row exactly once.
     """
     base = run_dir(spark, "telemetry-ingest")
-    stream.replay_as_files(load(spark, root, "car_readings"), f"{base}/input", files, ["reading_id"])
+    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", files, ["reading_id"])
+    replay.write(0, 1)
 
     def ingest():
         readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
         return timeops.with_event_time(readings, "ts_ms")
 
-    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table", stop_after_batches=1)
+    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
+    replay.write(1)
+    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table",
+                  stop_after_batches=1)
     run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
     return spark.read.parquet(f"{base}/table").select(*READING_COLS, "event_ts")
 
@@ -190,8 +203,10 @@ def latest_leader_upsert(spark: SparkSession, root: str) -> DataFrame:
     def orders():
         return stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"], max_files=1)
 
-    stream.replay_as_files(load(spark, root, "regular_orders"), f"{base}/input", 3, ["order_id"])
-    run_available(orders(), sink, f"{base}/checkpoint", stop_after_batches=1)
+    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 3, ["order_id"])
+    replay.write(0, 1)
+    run_available(orders(), sink, f"{base}/checkpoint")
+    replay.write(1)
     run_available(orders(), sink, f"{base}/checkpoint")
     return sink.read(spark, LEADER_TABLE_SCHEMA)
 
@@ -200,7 +215,8 @@ def checkpointed_sink_delivery(spark: SparkSession, root: str, threads: int = co
                                capacity: int = concurrent.DEFAULT_CAPACITY) -> DataFrame:
     """Streaming concurrent delivery; a batch commits only after its records are delivered.
 
-    The stream is stopped after its first micro-batch and resumed from the checkpoint. Returns the
+    The first third of the outbox is delivered and the stream stops; the rest arrives, the stream
+    is started again, stopped after a batch (possibly while one runs) and resumed. Returns the
     distinct values the receiver got.
     """
     base = run_dir(spark, "checkpointed-delivery")
@@ -210,7 +226,10 @@ def checkpointed_sink_delivery(spark: SparkSession, root: str, threads: int = co
     def outbox():
         return stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["sink_outbox"], max_files=1)
 
-    stream.replay_as_files(load(spark, root, "sink_outbox"), f"{base}/input", 3, ["record_id"])
+    replay = stream.Replay(load(spark, root, "sink_outbox"), f"{base}/input", 3, ["record_id"])
+    replay.write(0, 1)
+    run_available(outbox(), sink, f"{base}/checkpoint")
+    replay.write(1)
     run_available(outbox(), sink, f"{base}/checkpoint", stop_after_batches=1)
     run_available(outbox(), sink, f"{base}/checkpoint")
     return concurrent.read_received(spark, f"{base}/received").distinct()

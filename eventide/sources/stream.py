@@ -31,21 +31,35 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return read_stream(spark, root, SCHEMAS[name], "parquet", f"{name}.parquet", max_files)
 
 
-def replay_as_files(df: DataFrame, folder: str, files: int, order: Sequence[str | Column]) -> list[str]:
-    """Writes ``df`` as ``files`` consecutive Parquet files, cut by ranges of ``order``, oldest first.
+class Replay:
+    """A table laid out as ``files`` consecutive Parquet files, cut by ranges of ``order``.
 
-    Each range is written by its own job in order, so file modification times follow ``order`` and
-    a file stream over ``<folder>/part-*`` with ``maxFilesPerTrigger=1`` delivers the rows range by
-    range, as they arrived. Returns the sub-folders written.
+    ``write(start, stop)`` writes the files of ranges ``start`` to ``stop - 1``, each by its own
+    job and in order, so file modification times follow ``order``. A file stream over
+    ``<folder>/part-*`` with ``maxFilesPerTrigger=1`` then delivers the rows range by range, as they
+    arrived; writing the later ranges after a first run imitates data that arrives while a query
+    is stopped. Choose ``files`` so that one range fits a task.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = _range_tag(df, cols, files) if files > 1 else df.withColumn("_range", F.lit(0))
-    out = []
-    for i in range(files):
-        path = f"{folder.rstrip('/')}/part-{i:05d}"
-        ranged.where(F.col("_range") == i).drop("_range").coalesce(1).write.mode("overwrite").parquet(path)
-        out.append(path)
-    return out
+
+    def __init__(self, df: DataFrame, folder: str, files: int, order: Sequence[str | Column]):
+        cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        self.folder = folder.rstrip("/")
+        self.files = files
+        self.tagged = _range_tag(df, cols, files) if files > 1 else df.withColumn("_range", F.lit(0))
+        self.pattern = f"{self.folder}/part-*"
+
+    def write(self, start: int = 0, stop: int | None = None) -> list[str]:
+        out = []
+        for i in range(start, self.files if stop is None else stop):
+            path = f"{self.folder}/part-{i:05d}"
+            self.tagged.where(F.col("_range") == i).drop("_range").coalesce(1).write.mode("overwrite").parquet(path)
+            out.append(path)
+        return out
+
+
+def replay_as_files(df: DataFrame, folder: str, files: int, order: Sequence[str | Column]) -> list[str]:
+    """Writes all ranges of a ``Replay`` at once; returns the sub-folders written."""
+    return Replay(df, folder, files, order).write()
 
 
 def _range_tag(df: DataFrame, cols: Sequence[Column], files: int) -> DataFrame:
