@@ -240,3 +240,40 @@ def test_late_rows_with_small_buckets(spark, odd):
 def test_trailing_top_with_small_buckets(spark, odd):
     r = spark.read.parquet(f"{odd}/car_readings.parquet")
     assert_same(car_jobs.trailing_top(r, bucket_width=10_000), odd, car_jobs.TRAILING_TOP_SPEED_SQL)
+
+
+class FlakyReceiver(concurrent.FolderReceiver):
+    """Fails once, on one value, the first time it sees it (a marker file remembers the failure)."""
+
+    def __init__(self, folder, marker, bad):
+        super().__init__(folder)
+        self.marker, self.bad = marker, bad
+
+    def __call__(self, value):
+        if value == self.bad and not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise RuntimeError("receiver unavailable")
+        super().__call__(value)
+
+
+def test_failed_batch_is_delivered_after_restart(spark, tmp_path):
+    from eventide.sources import stream
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.runner import run_available
+
+    values = [f"value-{i}" for i in range(300)]
+    rows = [(i, None, v) for i, v in enumerate(values)] + [(1000 + i, None, None) for i in range(5)]
+    df = spark.createDataFrame(rows, SCHEMAS["sink_outbox"])
+    stream.Replay(df, str(tmp_path / "in"), 3, ["record_id"]).write()
+    received, marker = str(tmp_path / "received"), str(tmp_path / "failed-once")
+    sink = concurrent.write_stream_concurrent("value", lambda: FlakyReceiver(received, marker, "value-150"))
+
+    def outbox():
+        return stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["sink_outbox"], max_files=1)
+
+    with pytest.raises(Exception):
+        run_available(outbox(), sink, str(tmp_path / "checkpoint"))
+    assert os.path.exists(marker)
+    run_available(outbox(), sink, str(tmp_path / "checkpoint"))
+    got = {r.value for r in concurrent.read_received(spark, received).collect()}
+    assert got == set(values)
