@@ -16,7 +16,7 @@ from eventide.session import run_dir
 from eventide.sources import concurrent, stream
 from eventide.sources.tables import SCHEMAS, load
 from eventide.streaming import stateful
-from eventide.streaming.runner import BatchTable, VersionedTable, run_available
+from eventide.streaming.runner import BatchTable, RunningCountTable, VersionedTable, run_available
 
 READING_COLS = ["reading_id", "car_id", "speed", "distance", "ts_ms", "gateway"]
 TWO_TIER_SCHEMA = ("order_id bigint, tier string, product_name string, price int, customer_name string, "
@@ -28,13 +28,15 @@ LEADER_TABLE_SCHEMA = "product_name string, order_id bigint, price int, customer
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running count of every word after each of its occurrences, on a stream of text lines.
 
-    Writes one text line per occurrence (word and running count) beside the rows.
+    Counts continue across micro-batches through a versioned table of word totals (see
+    ``RunningCountTable``). Writes one text line per occurrence (word and running count) beside
+    the rows.
     """
     base = run_dir(spark, "streaming-word-count")
     lines = stream.stream_table(spark, root, "text_lines")
-    counted = stateful.running_word_counts(text.tokenize(lines, "line", ("line_id",)))
-    sink = BatchTable(f"{base}/out", ["word", "running_count"])
-    run_available(counted, sink, f"{base}/checkpoint")
+    tokens = text.tokenize(lines, "line", ("line_id",))
+    sink = RunningCountTable(base, "word", ["line_id", "pos"], "running_count", ["word", "running_count"])
+    run_available(tokens, sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.RUNNING_COUNT_SCHEMA)
 
 

@@ -149,3 +149,55 @@ def run_recoverable(stream: DataFrame, sink: Callable[[DataFrame, int], None] |
     committed batch. Exactly-once output needs a replayable source (files) and a sink that is
     idempotent per batch (``BatchTable``, ``VersionedTable`` or the file sink)."""
     return run_available(stream, sink, checkpoint, **options)
+
+
+class RunningCountTable:
+    """``foreachBatch`` sink: every row with the running count of its key over the whole stream.
+
+    Within a micro-batch the running count is a skew-safe JVM window (``keyed.running_count``);
+    the counts of earlier batches come from a totals table with one version per batch, so a key's
+    count continues across batches and restarts, and a replayed batch recomputes the same rows and
+    the same version. A hot key is spread over the order buckets of the batch, and AQE splits its
+    join with the totals.
+    """
+
+    def __init__(self, folder: str, key: str, order: Sequence[str], out: str = "running_count",
+                 line_cols: Sequence[str] | None = None, bucket_width: int | None = None):
+        self.rows = BatchTable(f"{folder}/out", line_cols)
+        self.totals = f"{folder.rstrip('/')}/totals"
+        self.key, self.order, self.out = key, list(order), out
+        self.bucket_width = bucket_width
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        versions = sorted(int(n.split("=")[1]) for n in list_names(spark, self.totals) if n.startswith("version="))
+        earlier = [v for v in versions if v < batch_id]
+        return spark.read.parquet(f"{self.totals}/version={earlier[-1]}") if earlier else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import functions as F
+
+        from eventide.operators import keyed
+
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            previous = self._previous(spark, batch_id)
+            width = self.bucket_width or keyed.DEFAULT_BUCKET_WIDTH
+            local = keyed.running_count(batch, self.key, self.order, "_n", width)
+            counts = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("_batch"))
+            if previous is None:
+                rows = local.withColumn(self.out, F.col("_n"))
+                totals = counts.select(self.key, F.col("_batch").alias("_seen"))
+            else:
+                rows = (local.join(previous, self.key, "left")
+                        .withColumn(self.out, F.col("_n") + F.coalesce("_seen", F.lit(0))))
+                totals = (previous.join(counts, self.key, "full")
+                          .select(self.key, (F.coalesce("_seen", F.lit(0)) + F.coalesce("_batch", F.lit(0)))
+                                  .alias("_seen")))
+            self.rows(rows.drop("_n", "_seen"), batch_id)
+            totals.write.mode("overwrite").parquet(f"{self.totals}/version={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        return self.rows.read(spark, schema)

@@ -277,3 +277,35 @@ def test_failed_batch_is_delivered_after_restart(spark, tmp_path):
     run_available(outbox(), sink, str(tmp_path / "checkpoint"))
     got = {r.value for r in concurrent.read_received(spark, received).collect()}
     assert got == set(values)
+
+
+def test_running_counts_continue_across_batches(spark, odd, tmp_path):
+    from eventide.sources import stream
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming import stateful
+    from eventide.streaming.runner import RunningCountTable, run_available
+
+    lines = spark.read.parquet(f"{odd}/text_lines.parquet")
+    replay = stream.Replay(lines, str(tmp_path / "in"), 3, ["line_id"])
+    replay.write(0, 1)
+    sink = RunningCountTable(str(tmp_path / "out"), "word", ["line_id", "pos"], bucket_width=50)
+
+    def tokens():
+        src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["text_lines"], max_files=1)
+        return text.tokenize(src, "line", ("line_id",))
+
+    run_available(tokens(), sink, str(tmp_path / "checkpoint"))
+    replay.write(1)
+    run_available(tokens(), sink, str(tmp_path / "checkpoint"))
+    assert_same(sink.read(spark, stateful.RUNNING_COUNT_SCHEMA), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
+
+
+def test_keyed_state_running_counts_match_sql(spark, odd, tmp_path):
+    from eventide.sources import stream
+    from eventide.streaming import stateful
+    from eventide.streaming.runner import BatchTable, run_available
+
+    tokens = text.tokenize(stream.stream_table(spark, odd, "text_lines"), "line", ("line_id",))
+    sink = BatchTable(str(tmp_path / "out"))
+    run_available(stateful.running_word_counts(tokens), sink, str(tmp_path / "checkpoint"))
+    assert_same(sink.read(spark, stateful.RUNNING_COUNT_SCHEMA), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
