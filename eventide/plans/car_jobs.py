@@ -332,3 +332,23 @@ def nyc_speed_by_car(spark: SparkSession, root: str) -> DataFrame:
     pairs = paired_with_positions(readings(spark, root), inside)
     once = pairs.groupBy("reading_id", "car_id").agg(F.first("speed").alias("speed"))
     return once.groupBy("car_id").agg(F.count(F.lit(1)).alias("readings_in_nyc"), F.avg("speed").alias("avg_speed"))
+
+
+def gateway_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway: readings, the share that arrived late, and the median and 95th percentile of
+    their lateness in milliseconds, the figures that size a stream's watermark delay per source.
+
+    Lateness as in ``late_readings`` (delay 0); the percentiles are approximate (rank error at most
+    one in ten thousand) and null for a gateway without late readings.
+    """
+    r = readings(spark, root)
+    late = late_table(r).groupBy("gateway").agg(
+        F.count(F.lit(1)).alias("late_readings"),
+        F.percentile_approx("lateness_ms", [0.5, 0.95], 10_000).alias("_q"))
+    total = r.groupBy("gateway").agg(F.count(F.lit(1)).alias("readings"))
+    out = total.join(late, "gateway", "left")
+    late_n = F.coalesce("late_readings", F.lit(0)).cast("long")
+    return out.select("gateway", "readings", late_n.alias("late_readings"),
+                      (late_n / F.col("readings")).alias("late_share"),
+                      F.col("_q")[0].cast("long").alias("p50_lateness_ms"),
+                      F.col("_q")[1].cast("long").alias("p95_lateness_ms"))

@@ -309,3 +309,29 @@ def test_keyed_state_running_counts_match_sql(spark, odd, tmp_path):
     sink = BatchTable(str(tmp_path / "out"))
     run_available(stateful.running_word_counts(tokens), sink, str(tmp_path / "checkpoint"))
     assert_same(sink.read(spark, stateful.RUNNING_COUNT_SCHEMA), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
+
+
+def test_gateway_lag_profile_against_brute_force(spark, odd):
+    got = car_jobs.gateway_lag_profile(spark, odd).toPandas().set_index("gateway")
+    late = duck(odd, car_jobs.LATE_READINGS_SQL)
+    every = duck(odd, "SELECT gateway, count(*) AS n FROM car_readings GROUP BY gateway").set_index("gateway")
+    assert set(got.index) == set(every.index)
+    for gw, n in every.n.items():
+        lags = sorted(late[late.gateway == gw].lateness_ms.astype(int))
+        assert got.loc[gw, "readings"] == n and got.loc[gw, "late_readings"] == len(lags)
+        assert abs(got.loc[gw, "late_share"] - len(lags) / n) < 1e-12
+        for col, q in (("p50_lateness_ms", 0.5), ("p95_lateness_ms", 0.95)):
+            if not lags:
+                assert pd.isna(got.loc[gw, col])
+                continue
+            v = int(got.loc[gw, col])
+            target = -(-q * len(lags) // 1)
+            ranks = [i + 1 for i, x in enumerate(lags) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(lags)
+
+
+def test_top_speed_stream_coded_horizon_matches_brute_force(spark, odd):
+    got = stream_jobs.car_top_speed(spark, odd).toPandas()
+    want = brute_top_speed(pd.read_parquet(f"{odd}/car_readings.parquet"), 10)
+    cols = ["car_id", "fire_reading_id", "reading_id", "speed", "distance", "ts_ms"]
+    assert rows_of(got, cols) == rows_of(pd.DataFrame(want, columns=cols), cols)
