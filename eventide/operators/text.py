@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.keyed import keyed_sum
-
 # Separator runs: everything that is not an ASCII letter, ASCII digit or underscore.
 TOKEN_SEPARATOR = "[^A-Za-z0-9_]+"
 
@@ -36,7 +34,7 @@ def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_i
 def word_count(df: DataFrame, text: str = "line", word: str = "word", out: str = "count") -> DataFrame:
     """Total occurrences of every token over all rows; repeated rows count each time."""
     tokens = df.select(F.explode(token_array(text)).alias(word))
-    return keyed_sum(tokens, word, F.lit(1), out)
+    return tokens.groupBy(word).agg(F.count(F.lit(1)).alias(out))
 
 
 def top_words(df: DataFrame, group: str, n: int = 5, text: str = "line") -> DataFrame:
