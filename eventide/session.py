@@ -73,6 +73,25 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def open_new_file(folder: str, name: str):
+    """A new text file ``name`` in ``folder``, opened for writing, on a local or remote file system.
+
+    Remote folders (``hdfs://``, ``s3://`` and other URIs PyArrow knows) are reached through
+    ``pyarrow.fs``, so executors can write where the driver reads.
+    """
+    import io
+
+    from pyarrow import fs as pafs
+
+    local = local_path(folder)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+        return open(os.path.join(local, name), "w", encoding="utf-8")
+    filesystem, root = pafs.FileSystem.from_uri(folder)
+    filesystem.create_dir(root, recursive=True)
+    return io.TextIOWrapper(filesystem.open_output_stream(f"{root.rstrip('/')}/{name}"), encoding="utf-8")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 

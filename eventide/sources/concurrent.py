@@ -10,7 +10,6 @@ it; retried records may arrive twice (at-least-once), none is lost. Nulls are ne
 from __future__ import annotations
 
 import json
-import os
 import threading
 import time
 import uuid
@@ -19,7 +18,7 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.session import local_path
+from eventide.session import open_new_file
 
 DEFAULT_THREADS = 10
 DEFAULT_CAPACITY = 500
@@ -111,12 +110,9 @@ class FolderReceiver:
     """
 
     def __init__(self, folder: str, delay_ms: float = 0.0):
-        folder = local_path(folder) or folder
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"received-{uuid.uuid4().hex}.jsonl")
         self.delay = delay_ms / 1000.0
         self.lock = threading.Lock()
-        self.handle = open(self.path, "a", encoding="utf-8")
+        self.handle = open_new_file(folder, f"received-{uuid.uuid4().hex}.jsonl")
 
     def __call__(self, value: str) -> None:
         if self.delay:
@@ -139,7 +135,8 @@ def folder_receiver(folder: str, delay_ms: float = 0.0) -> Callable[[], FolderRe
 
 def read_received(spark: SparkSession, folder: str) -> DataFrame:
     """What a ``FolderReceiver`` folder holds: one row per received value."""
-    local = local_path(folder) or folder
-    if not os.path.isdir(local) or not any(n.endswith(".jsonl") for n in os.listdir(local)):
+    from eventide.streaming.runner import list_names
+
+    if not any(n.endswith(".jsonl") for n in list_names(spark, folder)):
         return spark.createDataFrame([], "value string")
     return spark.read.schema("value string").option("multiLine", "false").json(folder)
