@@ -16,7 +16,8 @@ from eventide.session import run_dir
 from eventide.sources import concurrent, stream
 from eventide.sources.tables import SCHEMAS, load
 from eventide.streaming import stateful
-from eventide.streaming.runner import BatchTable, RunningCountTable, VersionedTable, run_available
+from eventide.streaming.runner import (BatchTable, RunningCountTable, RunningMaxByTable, VersionedTable,
+                                       run_available)
 
 READING_COLS = ["reading_id", "car_id", "speed", "distance", "ts_ms", "gateway"]
 TWO_TIER_SCHEMA = ("order_id bigint, tier string, product_name string, price int, customer_name string, "
@@ -90,23 +91,25 @@ def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_
 def product_price_leader(spark: SparkSession, root: str) -> DataFrame:
     """For every order of the regular stream, its product's highest-priced order so far.
 
-    Per-product state survives a restart: the stream consumes the first half of the orders and
-    stops; the second half arrives and the stream resumes from its checkpoint. One text line per
-    output row.
+    Leaders carry across micro-batches through a versioned leader table (``RunningMaxByTable``),
+    and within a batch the running max-by is bucketed, so the product holding an eighth of all
+    orders is spread over many tasks. The stream consumes the first half of the orders and stops;
+    the second half arrives and the stream resumes from its checkpoint. One text line per row.
     """
     base = run_dir(spark, "product-price-leader")
-    sink = BatchTable(f"{base}/out", ["order_id", "product_name", "leader_order_id", "leader_price",
-                                      "leader_customer_name"])
+    line_cols = ["order_id", "product_name", "leader_order_id", "leader_price", "leader_customer_name"]
+    sink = RunningMaxByTable(base, "product_name", "price", "order_id", ["price", "customer_name"],
+                             "leader_", line_cols)
 
-    def leaders():
-        return stateful.price_leaders(stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"],
-                                                         max_files=1))
+    def orders():
+        src = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"], max_files=1)
+        return src.select("order_id", "product_name", "price", "customer_name")
 
     replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 2, ["order_id"])
     replay.write(0, 1)
-    run_available(leaders(), sink, f"{base}/checkpoint")
+    run_available(orders(), sink, f"{base}/checkpoint")
     replay.write(1)
-    run_available(leaders(), sink, f"{base}/checkpoint")
+    run_available(orders(), sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.LEADER_SCHEMA)
 
 
@@ -269,7 +272,7 @@ def idle_car_alerts(spark: SparkSession, root: str) -> DataFrame:
         readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
         return stateful.idle_alerts(readings, 60_000, "10 minutes")
 
-    stream.replay_as_files(load(spark, root, "car_readings"), f"{base}/input", 4, ["reading_id"])
+    stream.replay_as_files(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
     sink = BatchTable(f"{base}/out")
     run_available(alerts(), sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.IDLE_ALERT_SCHEMA)

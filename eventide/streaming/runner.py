@@ -201,3 +201,56 @@ class RunningCountTable:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return self.rows.read(spark, schema)
+
+
+class RunningMaxByTable:
+    """``foreachBatch`` sink: every row with the best row of its key so far, over the whole stream.
+
+    "Best" is the highest ``by``, the smallest ``order`` on ties, null ``by`` never winning. Within a
+    micro-batch this is the skew-safe running max-by (``keyed.running_max_by``); the leaders of
+    earlier batches come from a leader table with one version per batch, joined on the key and
+    combined with ``greatest``. The new version is the max-by over the old leaders and the batch,
+    so a replayed batch rewrites the same rows and the same version.
+    """
+
+    def __init__(self, folder: str, key: str, by: str, order: str, payload: Sequence[str],
+                 prefix: str = "leader_", line_cols: Sequence[str] | None = None, bucket_width: int | None = None):
+        self.rows = BatchTable(f"{folder}/out", line_cols)
+        self.leaders = f"{folder.rstrip('/')}/leaders"
+        self.key, self.by, self.order, self.payload = key, by, order, [p for p in payload if p != order]
+        self.prefix, self.bucket_width = prefix, bucket_width
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        versions = sorted(int(n.split("=")[1]) for n in list_names(spark, self.leaders) if n.startswith("version="))
+        earlier = [v for v in versions if v < batch_id]
+        return spark.read.parquet(f"{self.leaders}/version={earlier[-1]}") if earlier else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import functions as F
+
+        from eventide.operators import keyed
+
+        spark = batch.sparkSession
+        batch = batch.where(F.col(self.key).isNotNull()).persist()
+        try:
+            width = self.bucket_width or keyed.DEFAULT_BUCKET_WIDTH
+            rank = keyed._rank_struct(self.by, self.order, self.payload, True)
+            local = keyed.running_agg(batch, self.key, [self.order], rank, "max", "_run", width)
+            best = batch.groupBy(self.key).agg(F.max(rank).alias("_best"))
+            previous = self._previous(spark, batch_id)
+            if previous is None:
+                rows, leaders = local.withColumn("_best", F.col("_run")), best
+            else:
+                prev = previous.withColumnRenamed("_best", "_prev")
+                rows = local.join(prev, self.key, "left").withColumn("_best", F.greatest("_prev", "_run"))
+                leaders = (prev.join(best, self.key, "full")
+                           .select(self.key, F.greatest("_prev", "_best").alias("_best")))
+            cols = [self.order] + self.payload
+            out = rows.select(*batch.columns, *[F.col(f"_best.{c}").alias(self.prefix + c) for c in cols])
+            self.rows(out, batch_id)
+            leaders.write.mode("overwrite").parquet(f"{self.leaders}/version={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        return self.rows.read(spark, schema)

@@ -335,3 +335,29 @@ def test_top_speed_stream_coded_horizon_matches_brute_force(spark, odd):
     want = brute_top_speed(pd.read_parquet(f"{odd}/car_readings.parquet"), 10)
     cols = ["car_id", "fire_reading_id", "reading_id", "speed", "distance", "ts_ms"]
     assert rows_of(got, cols) == rows_of(pd.DataFrame(want, columns=cols), cols)
+
+
+def test_keyed_state_price_leaders_match_sql(spark, odd, tmp_path):
+    from eventide.sources import stream
+    from eventide.streaming import stateful
+    from eventide.streaming.runner import BatchTable, run_available
+
+    sink = BatchTable(str(tmp_path / "out"))
+    run_available(stateful.price_leaders(stream.stream_table(spark, odd, "regular_orders")), sink,
+                  str(tmp_path / "checkpoint"))
+    assert_same(sink.read(spark, stateful.LEADER_SCHEMA), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
+
+
+def test_price_leader_table_with_small_buckets_and_three_batches(spark, odd, tmp_path):
+    from eventide.sources import stream
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming import stateful
+    from eventide.streaming.runner import RunningMaxByTable, run_available
+
+    orders = spark.read.parquet(f"{odd}/regular_orders.parquet")
+    stream.Replay(orders, str(tmp_path / "in"), 3, ["order_id"]).write()
+    sink = RunningMaxByTable(str(tmp_path / "out"), "product_name", "price", "order_id", ["price", "customer_name"],
+                             bucket_width=5000)
+    src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["regular_orders"], max_files=1)
+    run_available(src.select("order_id", "product_name", "price", "customer_name"), sink, str(tmp_path / "ck"))
+    assert_same(sink.read(spark, stateful.LEADER_SCHEMA), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
