@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.operators import approx, joins, keyed, timeops, triggers
+from eventide.operators import approx, joins, keyed, segmented, timeops
 from eventide.sources.tables import load, utc_day_of_ms
 
 CAR_ODOMETER_SQL = """
@@ -305,13 +305,17 @@ def trailing_top_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distance_trigger_firings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings at which the reported distance grew by more than 50 m since the last firing."""
-    return triggers.distance_firings(readings(spark, root))
+    """Readings at which the reported distance grew by more than 50 m since the last firing.
+
+    Segmented and verified (``operators.segmented``), so a car with a large share of the readings
+    is spread over many tasks; equal to the ordered scan ``triggers.distance_firings``.
+    """
+    return segmented.segmented_firings(readings(spark, root))
 
 
 def car_top_speed_table(spark: SparkSession, root: str, horizon: int = 10) -> DataFrame:
-    """The top-speed window over the stored readings (horizon in milliseconds)."""
-    return triggers.top_speed(readings(spark, root), horizon)
+    """The top-speed window over the stored readings (horizon in milliseconds), without a per-car task."""
+    return segmented.segmented_top_speed(readings(spark, root), horizon)
 
 
 def paired_with_positions(r: DataFrame, p: DataFrame) -> DataFrame:
