@@ -11,6 +11,7 @@ from eventide.operators import keyed, rows, triggers
 from eventide.plans import order_jobs
 from eventide.sources import tables
 
+# Made-up orders for the test: products, prices and customer names are invented.
 ORDERS = [("MacBook Pro", 100, "小明"), ("MacBook Pro", 100, "小红"), ("iphone pro max", 50, "小明"),
           ("iphone pro max", 30, "小红"), ("iphone pro max", 40, "小明")]
 ORDER_SCHEMA = "product_name string, price int, customer_name string"
@@ -30,6 +31,7 @@ def test_running_max_by_trace(spark, first, winners):
 
 
 def test_two_tier_prices_keep_the_association(spark):
+    # Made-up orders for the test.
     reg = spark.createDataFrame([(1, "MacBook Pro", 100, "小明", None), (2, "iphone pro max", 40, "小明", None)],
                                 "order_id long, product_name string, price int, customer_name string, order_ts timestamp")
     vip = spark.createDataFrame([(3, "MacBook Pro", 100, "小红", None), (4, "iphone pro max", 30, "小红", None)],
@@ -40,11 +42,11 @@ def test_two_tier_prices_keep_the_association(spark):
 
 def test_word_csv_round_trip(spark, tmp_path):
     src = tmp_path / "words.csv"
-    src.write_text("Hello\nWorld\nHello\nHello\nWorld\nHello\nFlink", encoding="utf-8")
+    src.write_text("Hello\nWorld\nHello\nHello\nWorld\nHello\nStream", encoding="utf-8")
     from eventide.plans.table_jobs import batch_word_file_count
 
     got = {r.word: r["count"] for r in batch_word_file_count(spark, str(src), str(tmp_path / "out"), False).collect()}
-    assert got == {"Hello": 4, "World": 2, "Flink": 1}
+    assert got == {"Hello": 4, "World": 2, "Stream": 1}
 
 
 def test_word_csv_blank_and_quoted_empty(spark, tmp_path):
