@@ -83,3 +83,14 @@ def test_word_count_is_registered_under_a_name(spark, odd):
                              "'[^A-Za-z0-9_]+'), t -> t != '')) AS word FROM lines_by_name) GROUP BY word")
     assert lines.count() > 0
     assert_same(counted, odd, text_jobs.WORD_COUNT_SQL)
+
+
+def test_day_table_overwrite_leaves_no_earlier_rows(spark, odd, tmp_path):
+    points = spark.read.parquet(f"{odd}/car_positions.parquet")
+    path = str(tmp_path / "by_day")
+    table_jobs.positions_by_day(points, path)
+    first_day = points.select(F.min("ts_ms")).first()[0]
+    later = points.where(F.col("ts_ms") > F.lit(first_day + 3 * 86_400_000))
+    back = table_jobs.positions_by_day(later, path)
+    assert back.count() == later.count()
+    assert back.where(F.col("ts_ms") <= F.lit(first_day + 3 * 86_400_000)).count() == 0
