@@ -247,3 +247,40 @@ def endpoints(df: DataFrame) -> DataFrame:
 
 def trip_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return endpoints(trips(spark, root))
+
+
+CELL_SPEED_MAP_SQL = f"""
+WITH speeds AS (
+  SELECT t.trip_id, avg(r.speed) AS trip_speed
+  FROM (SELECT DISTINCT trip_id, car_id, pickup_ts FROM trips) t
+  JOIN car_readings r
+    ON r.car_id = t.car_id AND abs(r.ts_ms - epoch_ms(t.pickup_ts)) <= 60000
+  WHERE r.speed IS NOT NULL
+  GROUP BY t.trip_id),
+cells AS (SELECT trip_id, unnest(cells) AS cell FROM ({TRIP_CELL_PATHS_CORRECTED_SQL}))
+SELECT cell, count(*)::BIGINT AS trips, avg(trip_speed) AS avg_speed
+FROM cells JOIN speeds USING (trip_id)
+GROUP BY cell
+"""
+
+
+def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
+    """Per grid cell: the inside trips whose corrected path crosses it (each crossing once per trip
+    row) and the mean speed of those trips, a trip's speed being the mean non-null speed of its car's
+    readings within one minute of the pickup time. Trips without such readings are left out.
+
+    The readings are matched by a band join on car and time (``operators.joins.band_join``); a
+    trip's speed is computed once per distinct trip and joined back to its path cells.
+    """
+    from eventide.operators import joins
+
+    t = trips(spark, root)
+    pickups = (t.where(F.col("car_id").isNotNull()).select("trip_id", "car_id", "pickup_ts").distinct()
+               .withColumn("pickup_ms", F.unix_millis("pickup_ts")))
+    readings = (load(spark, root, "car_readings").where(F.col("speed").isNotNull())
+                .select(F.col("car_id").alias("r_car_id"), "ts_ms", "speed"))
+    pairs = joins.band_join(pickups, readings, "car_id", "r_car_id", "pickup_ms", "ts_ms", 60_000)
+    speeds = pairs.groupBy("trip_id").agg(F.avg("speed").alias("trip_speed"))
+    cells = cell_paths(t, True).select("trip_id", F.explode("cells").alias("cell"))
+    return (cells.join(speeds, "trip_id").groupBy("cell")
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_speed").alias("avg_speed")))

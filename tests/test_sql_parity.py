@@ -46,6 +46,7 @@ CASES = [
     (geo_jobs.path_traffic_corrected, geo_jobs.PATH_TRAFFIC_CORRECTED_SQL),
     (geo_jobs.top_traffic_cells, geo_jobs.TOP_TRAFFIC_CELLS_SQL),
     (geo_jobs.trip_endpoints, geo_jobs.TRIP_ENDPOINTS_SQL),
+    (geo_jobs.cell_speed_map, geo_jobs.CELL_SPEED_MAP_SQL),
 ]
 
 
