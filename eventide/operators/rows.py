@@ -84,10 +84,12 @@ def flat_map(df: DataFrame, fn: Callable[..., Column], *args: str) -> DataFrame:
 
 def flat_map_python(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: StructType | str) -> DataFrame:
     """One record to any number with arbitrary Python, run over Arrow batches of each partition."""
+    names = _field_names(schema, df)
+
     def run(batches):
         for pdf in batches:
             rows = [out for rec in pdf.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=_field_names(schema, df))
+            yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(run, schema)
 

@@ -52,12 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def write_csv_column(df: DataFrame, col: str, path: str) -> None:
     """Writes one column as a headerless CSV folder, one value per line, values kept exactly.
 
-    Spark's CSV writer quotes values with leading or trailing spaces and writes null as an empty
-    line; the reader turns both empty lines and ``""`` into null.
+    Leading and trailing spaces are kept (the writer quotes such values). Null is written as a
+    quoted empty value rather than a blank line, because the reader skips blank lines; the reader
+    turns a quoted empty value into null, so null and the empty string both read back as null.
     """
     (df.select(col).write.mode("overwrite").option("header", "false")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+     .option("nullValue", '""').csv(path))
 
 
 def register_table(df: DataFrame, name: str) -> DataFrame:

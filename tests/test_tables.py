@@ -94,3 +94,43 @@ def test_day_table_overwrite_leaves_no_earlier_rows(spark, odd, tmp_path):
     back = table_jobs.positions_by_day(later, path)
     assert back.count() == later.count()
     assert back.where(F.col("ts_ms") <= F.lit(first_day + 3 * 86_400_000)).count() == 0
+
+
+def test_connector_write_and_read_round_trip(spark, odd, tmp_path):
+    orders = spark.read.parquet(f"{odd}/vip_orders.parquet")
+    tables.write_table(orders, "parquet", str(tmp_path / "pq"), partition_by=["product_name"])
+    back = tables.read_table(spark, "parquet", str(tmp_path / "pq")).select(*orders.columns)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, orders.collect()), key=str)
+    tables.write_table(orders.select("order_id", "customer_name"), "csv", str(tmp_path / "csv"), header="true")
+    csv = tables.read_table(spark, "csv", str(tmp_path / "csv"), "order_id bigint, customer_name string", header="true")
+    assert csv.count() == orders.count()
+
+
+def test_csv_column_round_trip_keeps_values_exactly(spark, tmp_path):
+    # Made-up words for the test, with spaces, quotes, commas and an empty value.
+    words = [" lead", "trail ", "in  ner", 'quo"te', "com,ma", "", None, "Straße", "小明"]
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    tables.write_csv_column(df, "word", str(tmp_path / "w.csv"))
+    back = [r.word for r in tables.read_csv(spark, str(tmp_path / "w.csv"), "word string").collect()]
+    want = [None if w == "" else w for w in words]
+    assert sorted(back, key=lambda v: (v is None, v or "")) == sorted(want, key=lambda v: (v is None, v or ""))
+
+
+def test_bounded_source_keeps_order(spark):
+    df = tables.from_rows(spark, [("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    assert [(r.k, r.seq) for r in df.orderBy("seq").collect()] == [("a", 0), ("b", 1), ("c", 2)]
+
+
+def test_python_flat_map(spark):
+    from eventide.operators import rows
+    from eventide.session import ship_package
+
+    ship_package(spark)
+    df = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id long, text string")
+
+    def split_words(rec):
+        for i, w in enumerate(rec["text"].split()):
+            yield {"id": rec["id"], "i": i, "w": w}
+
+    out = rows.flat_map_python(df, split_words, "id long, i long, w string")
+    assert sorted(map(tuple, out.collect())) == [(1, 0, "a"), (1, 1, "b"), (3, 0, "c")]
