@@ -8,7 +8,8 @@ Running aggregates are skew-safe. A plain ``Window.partitionBy(key)`` puts every
 into one task. Here the order column is cut into buckets of ``bucket_width``: each bucket gets a
 local running value (a window over ``(key, bucket)``), and a small table of per-bucket totals gives
 each bucket the offset of all earlier buckets of its key. No task holds more than one bucket of one
-key, however hot the key is.
+key, however hot the key is, and the offsets are combined in two levels (groups of buckets, then
+buckets within a group), so the small tables stay small per task too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 # Order values per bucket of a running aggregate: big enough that the bucket table stays small,
 # small enough that one bucket of one key fits a task.
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Buckets per group when bucket offsets are combined in two levels.
+DEFAULT_FANOUT = 1024
 
 
 def _col(c: str | Column) -> Column:
@@ -75,13 +78,32 @@ def keyed_max_by(df: DataFrame, key: str | Sequence[str], by: str, order: str,
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def _prefix(agg, value: str, keys: list[str], order: str) -> Column:
+    """The aggregate of ``value`` over the earlier rows of the key (exclusive prefix)."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return agg(value).over(w)
+
+
+def _combine(kind: str, a: str | Column, b: str | Column) -> Column:
+    """Two partial running values: a null-aware sum, or the greater."""
+    a, b = _col(a), _col(b)
+    if kind == "sum":
+        return F.when(a.isNotNull() | b.isNotNull(), F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return F.greatest(a, b)
+
+
 def running_agg(df: DataFrame, keys: str | Sequence[str] | None, order: Sequence[str],
-                value: Column, kind: str, out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                value: Column, kind: str, out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Adds ``out``: the running ``kind`` ('sum' or 'max') of ``value`` per key in ``order``.
 
     Rows are ordered by ``order`` (its first column numeric; it also defines the buckets) and ties
     take consecutive values, so two copies of a record take two successive sums. Nulls add nothing;
     the value is null until a non-null one has been seen.
+
+    A bucket's offset (the aggregate of all earlier buckets of its key) is built in two levels:
+    over groups of ``fanout`` buckets, then within a group, so no window ever holds more than
+    ``fanout`` buckets or one row per group.
     """
     agg = {"sum": F.sum, "max": F.max}[kind]
     keys = _names(keys)
@@ -90,10 +112,17 @@ def running_agg(df: DataFrame, keys: str | Sequence[str] | None, order: Sequence
 
     # Bucket totals are a separate partial aggregation: it reads only the key, order and value
     # columns and shuffles one row per (key, bucket) and task, not the rows themselves.
-    totals = x.groupBy(*keys, "_bucket").agg(agg("_value").alias("_total"))
-    prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                            F.col("_bucket").alias("_kb"), agg("_total").over(prior).alias("_offset"))
+    totals = (x.groupBy(*keys, "_bucket").agg(agg("_value").alias("_total"))
+              .withColumn("_group", F.floor(F.col("_bucket") / F.lit(fanout)).cast("long")))
+    inner = totals.withColumn("_inner", _prefix(agg, "_total", keys + ["_group"], "_bucket"))
+    groups = totals.groupBy(*keys, "_group").agg(agg("_total").alias("_gtotal"))
+    groups = groups.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], F.col("_group").alias("_gg"),
+                           _prefix(agg, "_gtotal", keys, "_group").alias("_outer"))
+    gcond = [inner[k].eqNullSafe(groups[f"_g{i}"]) for i, k in enumerate(keys)]
+    gcond.append(inner["_group"] == groups["_gg"])
+    offsets = inner.join(groups, gcond, "left").select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_bucket").alias("_kb"),
+        _combine(kind, "_outer", "_inner").alias("_offset"))
 
     local_w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -102,13 +131,8 @@ def running_agg(df: DataFrame, keys: str | Sequence[str] | None, order: Sequence
     cond = [local[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)]
     cond.append(local["_bucket"] == offsets["_kb"])
     joined = local.join(offsets, cond, "left")
-    if kind == "sum":
-        both_null = F.col("_offset").isNull() & F.col("_local").isNull()
-        combined = F.when(~both_null, F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0)))
-    else:
-        combined = F.greatest("_offset", "_local")
     drop = ["_value", "_bucket", "_kb", "_offset", "_local"] + [f"_k{i}" for i in range(len(keys))]
-    return joined.withColumn(out, combined).drop(*drop)
+    return joined.withColumn(out, _combine(kind, "_offset", "_local")).drop(*drop)
 
 
 def running_sum(df: DataFrame, key: str | Sequence[str] | None, value: str | Column, order: Sequence[str],

@@ -361,3 +361,15 @@ def test_price_leader_table_with_small_buckets_and_three_batches(spark, odd, tmp
     src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["regular_orders"], max_files=1)
     run_available(src.select("order_id", "product_name", "price", "customer_name"), sink, str(tmp_path / "ck"))
     assert_same(sink.read(spark, stateful.LEADER_SCHEMA), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
+
+
+def test_running_max_by_with_two_level_offsets(spark, odd):
+    from eventide.operators import keyed
+
+    orders = spark.read.parquet(f"{odd}/regular_orders.parquet").where(F.col("product_name").isNotNull())
+    rank = keyed._rank_struct("price", "order_id", ["price", "customer_name"], True)
+    out = keyed.running_agg(orders, "product_name", ["order_id"], rank, "max", "_best", bucket_width=5_000, fanout=2)
+    got = out.select("order_id", "product_name", F.col("_best.order_id").alias("leader_order_id"),
+                     F.col("_best.price").alias("leader_price"),
+                     F.col("_best.customer_name").alias("leader_customer_name"))
+    assert_same(got, odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from eventide.operators import text
 from eventide.plans import text_jobs
 from tests.conftest import assert_same
@@ -35,3 +37,13 @@ def test_running_word_counts_match_sql_with_small_buckets(spark, odd):
     lines = spark.read.parquet(f"{odd}/text_lines.parquet")
     for width in (1 << 20, 7):
         assert_same(text_jobs.running_word_counts(lines, width), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
+
+
+def test_running_counts_with_two_level_offsets(spark, odd):
+    from eventide.operators import keyed
+
+    lines = spark.read.parquet(f"{odd}/text_lines.parquet")
+    tokens = text.tokenize(lines, "line", ("line_id",))
+    out = keyed.running_agg(tokens, "word", ["line_id", "pos"], F.lit(1).cast("long"), "sum", "running_count",
+                            bucket_width=300, fanout=3)
+    assert_same(out.select("line_id", "pos", "word", "running_count"), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
