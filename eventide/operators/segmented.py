@@ -220,7 +220,10 @@ def segmented_top_speed(df: DataFrame, horizon: int, threshold: float = 50.0, ke
     """Top-speed window (``car_id, fire_reading_id, reading_id, speed, distance, ts_ms``) from
     segmented firings and a band join on time; equal to the buffered scan.
 
-    Records with null distance or time are skipped, as the window skips them.
+    Records with null distance or time are skipped, as the window skips them. The join compares
+    each firing with its car's records in at most two horizon-wide time buckets, so its size is the
+    number of firings times the records a car sends per horizon: about one for the 10 ms horizon,
+    a few dozen for ten seconds.
     """
     kept = df.where(F.col("distance").isNotNull() & F.col("ts_ms").isNotNull()).select(
         key, order, "speed", "distance", "ts_ms")
