@@ -85,16 +85,19 @@ def insert_csv(df: DataFrame, name: str, location: str, schema: str) -> DataFram
     return spark.table(name)
 
 
-def save_table(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet") -> DataFrame:
+def save_table(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet",
+               database_location: str | None = None) -> DataFrame:
     """Saves a permanent catalog table (``catalog.db.table`` names allowed) and reads it back.
 
-    With ``location`` the table's files live there; otherwise in the session's warehouse.
+    With ``location`` the table's files live there; otherwise in the session's warehouse. A missing
+    database is created, at ``database_location`` when given.
     """
     parts = name.split(".")
     spark = df.sparkSession
     if len(parts) >= 2:
         db = ".".join(parts[:-1])
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     writer = df.write.mode("overwrite").format(fmt)
     if location is not None:
         writer = writer.option("path", location)
