@@ -52,3 +52,13 @@ def test_insert_csv_declares_and_appends(spark, tmp_path):
 def test_filter_rows_treats_null_as_false(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 50)], "id long, v int")
     assert [r.id for r in rows.filter_rows(df, F.col("v") > 10).collect()] == [3]
+
+
+def test_command_line_runner(spark, small, tmp_path, capsys):
+    from eventide import run
+
+    run.main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "word_count" in names and "car_top_speed" in names and "regular" not in names
+    run.main(["word_count", small, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
