@@ -26,6 +26,11 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 LEADER_TABLE_SCHEMA = "product_name string, order_id bigint, price int, customer_name string, order_ts timestamp"
 
 
+def _replay_stream(spark: SparkSession, replay: stream.Replay, name: str) -> DataFrame:
+    """The replayed table ``name`` as a file stream, one whole range per micro-batch."""
+    return stream.read_stream(spark, replay.pattern, SCHEMAS[name], max_files=replay.per_trigger)
+
+
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running count of every word after each of its occurrences, on a stream of text lines.
 
@@ -77,7 +82,7 @@ def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_
     sink = VersionedTable(f"{base}/table", _word_count_merge)
 
     def counts():
-        lines = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["text_lines"], max_files=1)
+        lines = _replay_stream(spark, replay, "text_lines")
         tokens = lines.select(F.explode(text.token_array("line")).alias("word"))
         return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -102,7 +107,7 @@ def product_price_leader(spark: SparkSession, root: str) -> DataFrame:
                              "leader_", line_cols)
 
     def orders():
-        src = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"], max_files=1)
+        src = _replay_stream(spark, replay, "regular_orders")
         return src.select("order_id", "product_name", "price", "customer_name")
 
     replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 2, ["order_id"])
@@ -128,7 +133,7 @@ def _top_speed(spark: SparkSession, root: str, horizon: int, job: str) -> DataFr
     sink = BatchTable(f"{base}/out", ["car_id", "fire_reading_id", "reading_id", "speed", "distance", "ts_ms"])
 
     def firings():
-        readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
+        readings = _replay_stream(spark, replay, "car_readings")
         return stateful.top_speed(timeops.with_event_time(readings, "ts_ms"), horizon)
 
     replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
@@ -165,7 +170,7 @@ def telemetry_stream_ingest(spark: SparkSession, root: str, files: int = 3) -> D
     replay.write(0, 1)
 
     def ingest():
-        readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
+        readings = _replay_stream(spark, replay, "car_readings")
         return timeops.with_event_time(readings, "ts_ms")
 
     run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
@@ -206,7 +211,7 @@ def latest_leader_upsert(spark: SparkSession, root: str) -> DataFrame:
     sink = VersionedTable(f"{base}/table", _leader_merge)
 
     def orders():
-        return stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"], max_files=1)
+        return _replay_stream(spark, replay, "regular_orders")
 
     replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 3, ["order_id"])
     replay.write(0, 1)
@@ -229,7 +234,7 @@ def checkpointed_sink_delivery(spark: SparkSession, root: str, threads: int = co
                                               threads, capacity)
 
     def outbox():
-        return stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["sink_outbox"], max_files=1)
+        return _replay_stream(spark, replay, "sink_outbox")
 
     replay = stream.Replay(load(spark, root, "sink_outbox"), f"{base}/input", 3, ["record_id"])
     replay.write(0, 1)
@@ -269,10 +274,11 @@ def idle_car_alerts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "idle-car-alerts")
 
     def alerts():
-        readings = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["car_readings"], max_files=1)
+        readings = _replay_stream(spark, replay, "car_readings")
         return stateful.idle_alerts(readings, 60_000, "10 minutes")
 
-    stream.replay_as_files(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
+    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
+    replay.write()
     sink = BatchTable(f"{base}/out")
     run_available(alerts(), sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.IDLE_ALERT_SCHEMA)
@@ -287,12 +293,13 @@ def watermarked_order_counts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "watermarked-order-counts")
 
     def counts():
-        orders = stream.read_stream(spark, f"{base}/input/part-*", SCHEMAS["regular_orders"], max_files=1)
+        orders = _replay_stream(spark, replay, "regular_orders")
         w = orders.withWatermark("order_ts", "1 minute").groupBy(F.window("order_ts", "10 minutes").alias("w"))
         return w.agg(F.count(F.lit(1)).alias("orders")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders")
 
-    stream.replay_as_files(load(spark, root, "regular_orders"), f"{base}/input", 4, ["order_id"])
+    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 4, ["order_id"])
+    replay.write()
     sink = BatchTable(f"{base}/out")
     run_available(counts(), sink, f"{base}/checkpoint")
     return sink.read(spark, "window_start timestamp, window_end timestamp, orders bigint")

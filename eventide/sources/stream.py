@@ -32,34 +32,46 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 class Replay:
-    """A table laid out as ``files`` consecutive Parquet files, cut by ranges of ``order``.
-
-    ``write(start, stop)`` writes the files of ranges ``start`` to ``stop - 1``, each by its own
-    job and in order, so file modification times follow ``order``. A file stream over
-    ``<folder>/part-*`` with ``maxFilesPerTrigger=1`` then delivers the rows range by range, as they
-    arrived; writing the later ranges after a first run imitates data that arrives while a query
-    is stopped. Choose ``files`` so that one range fits a task.
+    """A table laid out as ``files`` consecutive ranges of ``order``, each range a set of files.
+
+    ``write(start, stop)`` writes ranges ``start`` to ``stop - 1``, each by its own job and in order,
+    so every file of a range is newer than every file of the range before. Each range is spread
+    round-robin over ``per_trigger`` files, written in parallel. A file stream over
+    ``<folder>/part-*`` with ``maxFilesPerTrigger=per_trigger`` then takes exactly one whole range
+    per micro-batch, in order; writing the later ranges after a first run imitates data that
+    arrives while a query is stopped.
     """
 
-    def __init__(self, df: DataFrame, folder: str, files: int, order: Sequence[str | Column]):
+    def __init__(self, df: DataFrame, folder: str, files: int, order: Sequence[str | Column],
+                 per_trigger: int | None = None):
         cols = [F.col(c) if isinstance(c, str) else c for c in order]
         self.folder = folder.rstrip("/")
         self.files = files
         self.tagged = _range_tag(df, cols, files) if files > 1 else df.withColumn("_range", F.lit(0))
         self.pattern = f"{self.folder}/part-*"
+        wanted = per_trigger or max(1, df.sparkSession.sparkContext.defaultParallelism)
+        smallest = self.tagged.groupBy("_range").count().agg(F.min("count")).first()[0] or 0
+        # Every range must fill all its files, so that one trigger never reaches into the next range.
+        self.per_trigger = wanted if smallest >= wanted and len(self._ranges()) == files else 1
+
+    def _ranges(self) -> list[int]:
+        return [r[0] for r in self.tagged.select("_range").distinct().collect()]
 
     def write(self, start: int = 0, stop: int | None = None) -> list[str]:
         out = []
         for i in range(start, self.files if stop is None else stop):
             path = f"{self.folder}/part-{i:05d}"
-            self.tagged.where(F.col("_range") == i).drop("_range").coalesce(1).write.mode("overwrite").parquet(path)
+            part = self.tagged.where(F.col("_range") == i).drop("_range")
+            part = part.repartition(self.per_trigger) if self.per_trigger > 1 else part.coalesce(1)
+            part.write.mode("overwrite").parquet(path)
             out.append(path)
         return out
 
 
 def replay_as_files(df: DataFrame, folder: str, files: int, order: Sequence[str | Column]) -> list[str]:
-    """Writes all ranges of a ``Replay`` at once; returns the sub-folders written."""
-    return Replay(df, folder, files, order).write()
+    """Writes all ranges of a ``Replay`` at once, one file per range (read with
+    ``maxFilesPerTrigger=1``); returns the sub-folders written."""
+    return Replay(df, folder, files, order, per_trigger=1).write()
 
 
 def _range_tag(df: DataFrame, cols: Sequence[Column], files: int) -> DataFrame:

@@ -32,8 +32,9 @@ def _count_rows(key, chunks, state):
 
 def test_process_keyed_keeps_state_across_batches(spark, odd, tmp_path):
     readings = spark.read.parquet(f"{odd}/car_readings.parquet")
-    stream.Replay(readings, str(tmp_path / "in"), 3, ["reading_id"]).write()
-    src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), tables.SCHEMAS["car_readings"], max_files=1)
+    replay = stream.Replay(readings, str(tmp_path / "in"), 3, ["reading_id"])
+    replay.write()
+    src = stream.read_stream(spark, replay.pattern, tables.SCHEMAS["car_readings"], max_files=replay.per_trigger)
     out = stateful.process_keyed(src.select("car_id", "reading_id"), "car_id", _count_rows,
                                  "car_id int, seen long", "seen long")
     sink = BatchTable(str(tmp_path / "out"))

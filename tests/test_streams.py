@@ -264,12 +264,13 @@ def test_failed_batch_is_delivered_after_restart(spark, tmp_path):
     values = [f"value-{i}" for i in range(300)]
     rows = [(i, None, v) for i, v in enumerate(values)] + [(1000 + i, None, None) for i in range(5)]
     df = spark.createDataFrame(rows, SCHEMAS["sink_outbox"])
-    stream.Replay(df, str(tmp_path / "in"), 3, ["record_id"]).write()
+    replay = stream.Replay(df, str(tmp_path / "in"), 3, ["record_id"])
+    replay.write()
     received, marker = str(tmp_path / "received"), str(tmp_path / "failed-once")
     sink = concurrent.write_stream_concurrent("value", lambda: FlakyReceiver(received, marker, "value-150"))
 
     def outbox():
-        return stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["sink_outbox"], max_files=1)
+        return stream.read_stream(spark, replay.pattern, SCHEMAS["sink_outbox"], max_files=replay.per_trigger)
 
     with pytest.raises(Exception):
         run_available(outbox(), sink, str(tmp_path / "checkpoint"))
@@ -291,7 +292,7 @@ def test_running_counts_continue_across_batches(spark, odd, tmp_path):
     sink = RunningCountTable(str(tmp_path / "out"), "word", ["line_id", "pos"], bucket_width=50)
 
     def tokens():
-        src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["text_lines"], max_files=1)
+        src = stream.read_stream(spark, replay.pattern, SCHEMAS["text_lines"], max_files=replay.per_trigger)
         return text.tokenize(src, "line", ("line_id",))
 
     run_available(tokens(), sink, str(tmp_path / "checkpoint"))
@@ -355,10 +356,11 @@ def test_price_leader_table_with_small_buckets_and_three_batches(spark, odd, tmp
     from eventide.streaming.runner import RunningMaxByTable, run_available
 
     orders = spark.read.parquet(f"{odd}/regular_orders.parquet")
-    stream.Replay(orders, str(tmp_path / "in"), 3, ["order_id"]).write()
+    replay = stream.Replay(orders, str(tmp_path / "in"), 3, ["order_id"])
+    replay.write()
     sink = RunningMaxByTable(str(tmp_path / "out"), "product_name", "price", "order_id", ["price", "customer_name"],
                              bucket_width=5000)
-    src = stream.read_stream(spark, str(tmp_path / "in" / "part-*"), SCHEMAS["regular_orders"], max_files=1)
+    src = stream.read_stream(spark, replay.pattern, SCHEMAS["regular_orders"], max_files=replay.per_trigger)
     run_available(src.select("order_id", "product_name", "price", "customer_name"), sink, str(tmp_path / "ck"))
     assert_same(sink.read(spark, stateful.LEADER_SCHEMA), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
 
