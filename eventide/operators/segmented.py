@@ -177,9 +177,10 @@ def segmented_firings(df: DataFrame, key: str = "car_id", order: str = "reading_
     hot = (stats.where(F.col("_n") > F.lit(hot_rows))
            .select("key", "_lo", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
                                                             / F.ceil(F.col("_n") / F.lit(segment_rows))))
-                   .cast("long").alias("_width"))).checkpoint()
+                   .cast("long").alias("_width")))
     if hot.isEmpty():
         return distance_firings(df, key, order, measure, threshold)
+    hot = hot.checkpoint()
     cold = rows.join(hot.select("key"), "key", "left_anti")
     cold_out = distance_firings(cold.select(F.col("key").alias(key), F.col("ord").alias(order),
                                             F.col("measure").alias(measure)), key, order, measure, threshold)
