@@ -9,6 +9,7 @@ module pick a local scratch folder, so that a laptop or a test session works wit
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -19,9 +20,13 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _shipped: set[str] = set()
 
 
-def build_session(master: str = "local[8]", partitions: int = 8, app: str = "eventide") -> SparkSession:
-    """A session configured the way the jobs expect: UTC time, AQE on, Arrow batches, no web UI."""
-    return (
+def build_session(master: str = "local[8]", partitions: int = 8, app: str = "eventide",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC time, AQE on, Arrow batches, no web UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``; leave it out where the cluster names the folder.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
@@ -32,28 +37,34 @@ def build_session(master: str = "local[8]", partitions: int = 8, app: str = "eve
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, taken from ``spark.checkpoint.dir``.
 
-    If the setting is missing, a local session gets a fresh scratch folder (and the setting is
-    filled in so that later calls agree); a cluster session raises, because a machine-local folder
-    would not be visible to the executors.
+    If the setting is missing, a local session gets a fresh scratch folder, used until the session
+    ends; a cluster session raises, because a machine-local folder would not be visible to the
+    executors. The result is a full URI, so every process resolves it alike.
     """
-    value = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    value = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local($|\[)", context.master):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on shared storage")
         value = tempfile.mkdtemp(prefix="eventide-")
-        spark.conf.set(_CHECKPOINT_KEY, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(value)
+    return full_path(spark, value).rstrip("/")
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with its scheme, resolved like Spark does (against the default file system)."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -67,7 +78,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str | None:
     """The local file-system form of ``path`` if it is a local path, else None."""
     if path.startswith("file:"):
-        return path[len("file:"):]
+        return re.sub(r"^file:/*", "/", path)
     if "://" in path:
         return None
     return path

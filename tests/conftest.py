@@ -23,9 +23,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 4, "eventide-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventide-test-ck-"))
+    session = build_session("local[4]", 4, "eventide-tests", tempfile.mkdtemp(prefix="eventide-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
