@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from eventide.llm.contamination import contamination
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.pieces import decode_pieces, encode_pieces
+from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.session import run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +43,11 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_file_contents(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json",
+                        end_id: int = 2) -> DataFrame:
+    """Writes all documents as token files in id order, and returns per document what they hold."""
+    files = write_token_files(table(spark, root, "documents"), tokenizer_file(tokenizer).decode(),
+                              run_dir(spark, "token-files"), end_id)
+    return read_token_files(spark, files)
