@@ -7,12 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm import language, toxicity
 from eventide.llm.contamination import contamination
+from eventide.llm.line_runs import drop_repeated_runs
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.pieces import decode_pieces, encode_pieces
+from eventide.llm.pseudonyms import pseudonymize
+from eventide.llm.quality import quality
 from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.llm.url_rules import ALLOW, BLOCK, judge_urls
 from eventide.session import run_dir
 
+# Which pages to crawl on: host, path and verdict.
+PAGE_RULES = [("com", "/", ALLOW), ("example.com", "/en/", BLOCK), ("www.example.com", "/en/", ALLOW),
+              ("net", "/es/", BLOCK), ("net", "/fr/", BLOCK)]
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -51,3 +60,45 @@ def token_file_contents(spark: SparkSession, root: str, tokenizer: str = "word_b
     files = write_token_files(table(spark, root, "documents"), tokenizer_file(tokenizer).decode(),
                               run_dir(spark, "token-files"), end_id)
     return read_token_files(spark, files)
+
+
+def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms of the same format."""
+    return pseudonymize(table(spark, root, "documents"), key)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the counts and verdict of the quality rules, without its text."""
+    return quality(table(spark, root, "documents")).drop("text")
+
+
+def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The documents with later copies of repeated runs of lines deleted."""
+    return drop_repeated_runs(table(spark, root, "documents"))
+
+
+def language_model(spark: SparkSession, root: str) -> language.LanguageModel:
+    """A language model of the labelled documents outside the held-out third."""
+    docs = table(spark, root, "documents")
+    return language.train(docs.where(language.fold("doc_id", 3) != 1))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its predicted language, and whether it was held out from training."""
+    docs = table(spark, root, "documents")
+    found = language.identify(docs, language_model(spark, root))
+    return found.select("doc_id", (language.fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page whether its url may be used, by the page rules."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, root, "pages"), rules)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its toxicity score, and whether it was held out from training."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = toxicity.train(docs, labels.where(language.fold("doc_id", 5) != 0))
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", (language.fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
