@@ -4,8 +4,9 @@
    class, and one row per class goes on, so exact copies cost nothing further.
 2. A class gets many universal-hash minima, cut into bands. Classes that share a band form a bucket.
 3. Each member of a bucket is compared with the bucket's smallest id only. Confirmed links give
-   first groups. Buckets whose members still lie in several groups are then compared across those
-   groups. Both steps drop pairs whose minima disagree too often and confirm the rest on whole sets.
+   first groups. Where a bucket's members still lie in several groups, the members outside its
+   largest group are compared with all others, in cells of bounded size. The first step drops pairs
+   whose minima disagree too often; both confirm links on whole sets.
 4. Groups are the connected components of all links, by alternating large-star and small-star.
 
 With 32 bands of 4 minima, a pair at similarity 0.75 shares no bucket with probability 5e-6.
@@ -28,6 +29,7 @@ from eventide.session import run_dir
 SHINGLE_WORDS = 5
 BANDS = 32
 ROWS = 4
+CELL = 200  # texts on either side of a comparison in one piece
 SLACK = 0.19  # five standard deviations of a similarity estimated from 128 minima
 
 
@@ -46,6 +48,12 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray
             yield np.zeros(0, np.uint64)
 
 
+def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text of a column."""
+    for _, data, offsets in blocks(texts):
+        yield from shingle_sets(find_words(data, offsets, BETWEEN_SPACES))
+
+
 def minima(shingles: np.ndarray, count: int) -> np.ndarray:
     """The smallest value of each of ``count`` universal hash functions over the shingles."""
     rng = np.random.default_rng(20240229)
@@ -73,10 +81,6 @@ def _profiles(count: int):
 
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
-            for _, data, offsets in blocks(texts):
-                yield from shingle_sets(find_words(data, offsets, BETWEEN_SPACES))
-
         for batch in batches:
             linked = []
             for a, b in zip(sets_of(batch.column(2)), sets_of(batch.column(3))):
@@ -101,6 +105,61 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, perce
     return map_arrow(with_texts, _confirmed(percent), likely.schema)
 
 
+def _linked_in_cells(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for row in range(len(batch)):
+                few, whole = ([x for x in batch.column(name)[row].as_py() if x] for name in ("few", "all"))
+                if not few or not whole:
+                    continue
+                sets = list(sets_of(pa.array([x["text"] for x in few + whole], pa.large_string())))
+                _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                ends = np.cumsum([len(s) for s in sets])
+                starts = ends - [len(s) for s in sets]
+                first = len(few)
+                sizes, others = (ends - starts)[first:], codes[starts[first]:]
+                for i, one in enumerate(few):
+                    own = np.zeros(len(codes), np.int64)
+                    own[codes[starts[i]:ends[i]]] = 1
+                    both = np.add.reduceat(own[others], starts[first:] - starts[first])
+                    close = np.flatnonzero(100 * both >= percent * (ends[i] - starts[i] + sizes - both))
+                    # One link to each part is enough to join it.
+                    for part, other in {whole[k]["part"]: whole[k]["node"] for k in close}.items():
+                        if part != one["part"]:
+                            a.append(one["node"])
+                            b.append(other)
+            kind = batch.schema.field("main").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
+    return run
+
+
+def links_across(grouped: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links between different parts among the members of shared buckets.
+
+    ``grouped`` has one row per bucket and member, with the part (group) it is in so far. Buckets with
+    the same largest part are taken together. Their members outside that part are compared with all
+    their members, on whole sets, in cells of about ``CELL`` by ``CELL`` texts. So a bucket of any size
+    is spread over many tasks, and only links leave a cell.
+    """
+    parts = grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
+    split = stored(parts.groupBy("band").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("parts"))
+                   .where("parts > 1").select("band", "main"), folder, "split")
+    members = stored(grouped.join(split, "band").select("main", "node", "part").distinct(), folder, "open")
+    sizes = stored(members.groupBy("main").agg(
+        F.ceil(F.count("*") / CELL).cast("int").alias("rows"),
+        F.ceil(F.count_if(F.col("part") != F.col("main")) / CELL).cast("int").alias("columns")), folder, "sizes")
+    full = members.join(sizes, "main").join(texts.toDF("node", "text"), "node")
+    entry = F.struct("node", "part", "text")
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    few = full.where("part != main").select("main", own("columns").alias("i"), every("rows").alias("j"), entry.alias("few"), F.lit(None).alias("all"))
+    whole = full.select("main", every("columns").alias("i"), own("rows").alias("j"), F.lit(None).alias("few"), entry.alias("all"))
+    cells = few.union(whole).groupBy("main", "i", "j").agg(F.collect_list("few").alias("few"), F.collect_list("all").alias("all"))
+    kind = grouped.schema["node"].dataType.simpleString()
+    return map_arrow(cells.select("main", "few", "all"), _linked_in_cells(percent), f"a {kind}, b {kind}")
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of the links ``(a, b)``: one row ``(node, component)`` per linked node.
 
@@ -155,15 +214,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     grouped = stored(shared.join(groups, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("part")), folder, "grouped")
-    mixed = stored(grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                   .where("low != high").select("band"), folder, "mixed")
-    open_members = stored(grouped.join(mixed, "band"), folder, "open")
-    one, other = open_members.toDF("band", "a", "part_a"), open_members.toDF("band", "b", "part_b")
-    across = stored(one.join(other, "band").where("part_a < part_b").select("a", "b").distinct(), folder, "across")
-    if not across.isEmpty():
-        more = stored(confirm_links(across, texts, classes, percent, bands * rows), folder, "links-across")
-        if not more.isEmpty():
-            groups = components(links.union(more), f"{folder}/all")
+    more = stored(links_across(grouped, texts, percent, folder), folder, "links-across")
+    if not more.isEmpty():
+        groups = components(links.union(more), f"{folder}/all")
 
     named = profiles.join(classes.select("content", "node"), "content", "left").join(groups, "node", "left")
     linked = F.col("n_shingles") > 0
