@@ -92,7 +92,11 @@ class PieceModel:
         self.place = np.argsort(hashes)
         self.hashes = SortedKeys(hashes[self.place])
         crossed = any(" " in t.lstrip(" ") or (len(t) > 1 and "\n" in t) for t, _, _ in usable)
-        self.unit = re.compile(r"(?s).+" if crossed else r" *[^ \n]+|\n| +")
+        # No piece has these marks after a letter, so a word and its mark can be solved apart.
+        inside = {b for t, _, _ in usable for a, b in zip(t, t[1:]) if a.isalpha()}
+        apart = "".join(re.escape(c) for c in map(chr, range(33, 127)) if not c.isalnum() and c not in inside)
+        word = rf" *[^\W\d_]++(?=[{apart}])|" if apart else ""
+        self.unit = re.compile(r"(?s).+" if crossed else word + r" *[^ \n]+|\n| +")
         if self.bpe:
             self._learn_merges([t for t, _, _ in usable])
         self.known: dict[str, bytes] = {}

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -37,7 +39,7 @@ from eventide.session import local_path
 
 CHUNK_IDS = 1 << 18
 MARK = b"TOKFILE1"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 TEXT_BYTES = 1 << 21
 
 
@@ -50,14 +52,15 @@ class TokenEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(config)
         self.pattern = self._word_pattern(json.loads(self.tokenizer.to_str()))
-        # Printable ASCII and accented Latin letters: lower-casing them and splitting at the pattern is
-        # all that the tokenizer does before its merges. Other words take the tokenizer's full way.
-        self.plain = regex.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+        # Printable ASCII without ``<``, which may begin a special token, and accented Latin letters:
+        # lower-casing them and splitting at the pattern is all that the tokenizer does before its
+        # merges. Other words take the tokenizer's full way.
+        self.plain = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         self.shown = {b: 256 + i for i, b in enumerate(hidden)}  # how byte-level models write a byte
         self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
     @staticmethod
     def _word_pattern(config: dict):
@@ -72,13 +75,12 @@ class TokenEncoder:
         return regex.compile(split["pattern"]["Regex"]) if drops_space and plain_level else None
 
     def _word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for part in self.pattern.findall(word.lower()):
+        parts = self.pattern.findall(word.lower())
+        for part in parts:
             if part not in self.parts:
                 text = part if part.isascii() else part.encode().decode("latin-1").translate(self.shown)
-                self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(text)]
-            ids += self.parts[part]
-        return np.array(ids, np.uint32).tobytes()
+                self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        return b"".join([self.parts[part] for part in parts])
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if self.pattern is None:
