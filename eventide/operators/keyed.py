@@ -21,11 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.session import ship_package
+
 # Order values per bucket of a running aggregate: big enough that the bucket table stays small,
 # small enough that one bucket of one key fits a task.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 # Buckets per group when bucket offsets are combined in two levels.
 DEFAULT_FANOUT = 1024
+# A task that reduces records passes its states on from this many on.
+REDUCED_KEYS = 100_000
 
 
 def _col(c: str | Column) -> Column:
@@ -180,21 +184,34 @@ def keyed_reduce(df: DataFrame, key: str, lift: Callable[[pd.DataFrame], pd.Data
     ``schema``). ``combine`` merges state rows into one row per key, for any number of keys at once.
     Each partition is reduced as its Arrow batches stream by, so only one state row per key and
     partition is shuffled; after hash-partitioning the states by key, a second pass merges them,
-    again one vectorized ``combine`` per batch rather than one Python call per key.
+    again one vectorized ``combine`` per batch rather than one Python call per key. The first pass
+    passes its states on once they are many, and the second reads them sorted and carries one key
+    from batch to batch, so neither holds all keys.
     """
-    def fold(batches, first):
+    def partial(batches):
         acc = None
         for pdf in batches:
-            part = combine(lift(pdf)) if first else pdf
+            part = combine(lift(pdf))
             acc = part if acc is None else combine(pd.concat([acc, part], ignore_index=True))
+            if len(acc) >= REDUCED_KEYS:
+                yield acc
+                acc = None
         if acc is not None:
-            yield combine(acc) if not first else acc
-
-    def partial(batches):
-        return fold(batches, True)
+            yield acc
 
     def final(batches):
-        return fold(batches, False)
-
+        carried = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            last = pdf[key].iloc[-1]
+            merged = combine(pdf if carried is None else pd.concat([carried, pdf], ignore_index=True))
+            open_key = merged[key].isna() if pd.isna(last) else merged[key] == last
+            carried = merged[open_key]
+            yield merged[~open_key]
+        if carried is not None:
+            yield carried
+
+    ship_package(df.sparkSession)
     states = df.mapInPandas(partial, schema)
-    return states.repartition(key).mapInPandas(final, schema)
+    return states.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)

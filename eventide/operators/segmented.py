@@ -47,7 +47,8 @@ def _scan_schema(key_type: str) -> str:
 
 def _speculate(threshold: float, prefix_rows: int):
     """Per segment: speculative firings ('f'), the first records with the anchor after each ('p'),
-    and a summary ('s') with the record count and the outgoing anchor."""
+    and a summary ('s') with the record count and the outgoing anchor. Whole-number columns that a
+    kind of row does not use hold -1: a null would turn the column into doubles and round large ids."""
     def run(batches):
         cur = None
         anchor, idx = None, 0
@@ -63,20 +64,20 @@ def _speculate(threshold: float, prefix_rows: int):
             for k, s, o, d in zip(keys.tolist(), segs.tolist(), ords.tolist(), meas.tolist()):
                 if cur != (k, s):
                     if cur is not None:
-                        emit("s", cur[0], cur[1], None, None, None, anchor, idx)
+                        emit("s", cur[0], cur[1], -1, -1, None, anchor, idx)
                     cur, anchor, idx = (k, s), None, 0
                 if anchor is None:
                     anchor = d
                 elif d - anchor > threshold:
-                    emit("f", k, s, idx, o, d, anchor, None)
+                    emit("f", k, s, idx, o, d, anchor, -1)
                     anchor = d
                 if idx < prefix_rows:
-                    emit("p", k, s, idx, o, d, anchor, None)
+                    emit("p", k, s, idx, o, d, anchor, -1)
                 idx += 1
             if out["kind"]:
                 yield pd.DataFrame(out)
         if cur is not None:
-            yield pd.DataFrame({"kind": ["s"], "key": [cur[0]], "seg": [cur[1]], "idx": [None], "ord": [None],
+            yield pd.DataFrame({"kind": ["s"], "key": [cur[0]], "seg": [cur[1]], "idx": [-1], "ord": [-1],
                                 "measure": [None], "anchor": [anchor], "n": [idx]})
     return run
 
@@ -104,7 +105,7 @@ def _verify(threshold: float, prefix_rows: int):
                     continue
                 rows, prefix = prefix, []
                 if anchor is None:
-                    out.append(("c", k, s, -1, None, None, None))
+                    out.append(("c", k, s, -1, -1, None, None))
                     anchor = a
                     continue
                 found, current, coupled = [], anchor, None
@@ -117,14 +118,14 @@ def _verify(threshold: float, prefix_rows: int):
                         break
                 if coupled is not None:
                     out.extend(found)
-                    out.append(("c", k, s, coupled, None, None, None))
+                    out.append(("c", k, s, coupled, -1, None, None))
                     anchor = a
                 elif n <= prefix_rows:
                     out.extend(found)
-                    out.append(("c", k, s, n - 1, None, None, None))
+                    out.append(("c", k, s, n - 1, -1, None, None))
                     anchor = current
                 else:
-                    out.append(("x", k, s, None, None, None, anchor))
+                    out.append(("x", k, s, -1, -1, None, anchor))
                     stopped = True
             if out:
                 yield pd.DataFrame(out, columns=["kind", "key", "seg", "idx", "ord", "measure", "anchor"])

@@ -269,7 +269,8 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
     row) and the mean speed of those trips, a trip's speed being the mean non-null speed of its car's
     readings within one minute of the pickup time. Trips without such readings are left out.
 
-    The readings are matched by a band join on car and time (``operators.joins.band_join``); a
+    The readings are matched by a band join on car and time (``operators.joins.band_join``), which
+    copies the far fewer pickups into neighbouring time bands; a
     trip's speed is computed once per distinct trip and joined back to its path cells.
     """
     from eventide.operators import joins
@@ -279,7 +280,7 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("pickup_ms", F.unix_millis("pickup_ts")))
     readings = (load(spark, root, "car_readings").where(F.col("speed").isNotNull())
                 .select(F.col("car_id").alias("r_car_id"), "ts_ms", "speed"))
-    pairs = joins.band_join(pickups, readings, "car_id", "r_car_id", "pickup_ms", "ts_ms", 60_000)
+    pairs = joins.band_join(readings, pickups, "r_car_id", "car_id", "ts_ms", "pickup_ms", 60_000)
     speeds = pairs.groupBy("trip_id").agg(F.avg("speed").alias("trip_speed"))
     cells = cell_paths(t, True).select("trip_id", F.explode("cells").alias("cell"))
     return (cells.join(speeds, "trip_id").groupBy("cell")

@@ -18,7 +18,7 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.session import open_new_file
+from eventide.session import open_new_file, ship_package
 
 DEFAULT_THREADS = 10
 DEFAULT_CAPACITY = 500
@@ -87,6 +87,7 @@ def write_concurrent(df: DataFrame, column: str, receiver_factory: Callable[[],
             if close is not None:
                 close()
 
+    ship_package(df.sparkSession)
     df.select(column).foreachPartition(run)
 
 
@@ -134,9 +135,12 @@ def folder_receiver(folder: str, delay_ms: float = 0.0) -> Callable[[], FolderRe
 
 
 def read_received(spark: SparkSession, folder: str) -> DataFrame:
-    """What a ``FolderReceiver`` folder holds: one row per received value."""
+    """What a ``FolderReceiver`` folder holds: one row per received value.
+
+    A line that a killed task left half written is no delivery and is dropped.
+    """
     from eventide.streaming.runner import list_names
 
     if not any(n.endswith(".jsonl") for n in list_names(spark, folder)):
         return spark.createDataFrame([], "value string")
-    return spark.read.schema("value string").option("multiLine", "false").json(folder)
+    return spark.read.schema("value string").option("mode", "DROPMALFORMED").json(folder).where("value IS NOT NULL")

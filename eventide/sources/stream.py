@@ -27,8 +27,12 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table ``name`` of the folder ``root`` read as a file stream with its declared schema."""
-    return read_stream(spark, root, SCHEMAS[name], "parquet", f"{name}.parquet", max_files)
+    """The table ``name`` of the folder ``root`` read as a file stream with its declared schema.
+
+    The table may be one file or a folder of part files; the path is a pattern (``[t]`` matches just
+    ``t``), because a file stream takes a single file only as a match.
+    """
+    return read_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", SCHEMAS[name], max_files=max_files)
 
 
 class Replay:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,23 @@ def register_table(df: DataFrame, name: str) -> DataFrame:
 
 def declare_table(spark: SparkSession, name: str, schema: str, fmt: str, location: str,
                   options: Mapping[str, str] | None = None) -> None:
-    """Declares a typed table of format ``fmt`` stored at ``location`` (replacing an earlier one)."""
+    """Declares a typed table of format ``fmt`` stored at ``location`` .
+
+    Fails if the name is taken: a table that someone else made is never dropped.
+    """
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt}{opts} LOCATION '{location}'")
 
 
+def own_database(spark: SparkSession, folder: str) -> str:
+    """A new database stored in ``folder``, so that a job's tables never meet others of the same name."""
+    name = f"eventide_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/{name}'")
+    return name
+
+
 def insert_csv(df: DataFrame, name: str, location: str, schema: str) -> DataFrame:
     """Declares a CSV table ``name`` with ``schema`` at ``location``, appends ``df`` and reads it back."""
     spark = df.sparkSession

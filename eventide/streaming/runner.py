@@ -99,7 +99,7 @@ class VersionedTable:
 
     ``merge(previous, batch)`` returns the new content; ``previous`` is None for the first batch.
     Version ``n`` depends only on version ``n - 1`` and batch ``n``, so replaying batch ``n``
-    rewrites the same version. Readers take the newest version.
+    rewrites the same version. Readers take the newest finished version.
     """
 
     def __init__(self, folder: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
@@ -107,7 +107,7 @@ class VersionedTable:
         self.merge = merge
 
     def _versions(self, spark: SparkSession) -> list[int]:
-        return sorted(int(n.split("=")[1]) for n in list_names(spark, self.folder) if n.startswith("version="))
+        return finished_versions(spark, self.folder)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -143,6 +143,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def finished_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The ``version=N`` folders that were written completely, in order.
+
+    A folder without its ``_SUCCESS`` file is still being written, or its batch was stopped midway.
+    """
+    versions = [n for n in list_names(spark, folder) if n.startswith("version=")]
+    return sorted(int(n.split("=")[1]) for n in versions if path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def run_recoverable(stream: DataFrame, sink: Callable[[DataFrame, int], None] | None, checkpoint: str,
                     **options) -> StreamingQuery:
     """Runs ``stream`` from its checkpoint: after a stop or crash it resumes after the last
@@ -169,8 +178,7 @@ class RunningCountTable:
         self.bucket_width = bucket_width
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        versions = sorted(int(n.split("=")[1]) for n in list_names(spark, self.totals) if n.startswith("version="))
-        earlier = [v for v in versions if v < batch_id]
+        earlier = [v for v in finished_versions(spark, self.totals) if v < batch_id]
         return spark.read.parquet(f"{self.totals}/version={earlier[-1]}") if earlier else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -221,8 +229,7 @@ class RunningMaxByTable:
         self.prefix, self.bucket_width = prefix, bucket_width
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        versions = sorted(int(n.split("=")[1]) for n in list_names(spark, self.leaders) if n.startswith("version="))
-        earlier = [v for v in versions if v < batch_id]
+        earlier = [v for v in finished_versions(spark, self.leaders) if v < batch_id]
         return spark.read.parquet(f"{self.leaders}/version={earlier[-1]}") if earlier else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -146,7 +146,9 @@ def _idle_fn(idle_ms: int):
             return
         times = np.unique(pdf["ts_ms"].to_numpy(dtype="int64"))
         if state.exists:
-            times = np.unique(np.concatenate(([state.get[0]], times)))
+            # A late reading lies among earlier ones that are no longer known, so only the time from
+            # the newest known reading on is judged.
+            times = np.unique(np.concatenate(([state.get[0]], times[times > state.get[0]])))
         gaps = np.flatnonzero(np.diff(times) > idle_ms)
         last = int(times[-1])
         state.update((last,))

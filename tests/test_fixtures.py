@@ -11,19 +11,19 @@ from eventide.operators import keyed, rows, triggers
 from eventide.plans import order_jobs
 from eventide.sources import tables
 
-# Made-up orders for the test: products, prices and customer names are invented.
-ORDERS = [("MacBook Pro", 100, "小明"), ("MacBook Pro", 100, "小红"), ("iphone pro max", 50, "小明"),
-          ("iphone pro max", 30, "小红"), ("iphone pro max", 40, "小明")]
+# Made-up orders for the test: "lamp" has a tie for its highest price, "rope" and "tent" a lower later one.
+ORDERS = [("rope", 9, "Ida"), ("lamp", 31, "Noor"), ("rope", 4, "Noor"), ("lamp", 12, "Ida"), ("tent", 80, "Ida"),
+          ("lamp", 31, "Ida"), ("tent", 79, "Ødegård")]
 ORDER_SCHEMA = "product_name string, price int, customer_name string"
 
 
 def test_keyed_max_by_keeps_the_first_on_a_tie(spark):
     df = tables.from_rows(spark, ORDERS, ORDER_SCHEMA)
     got = {r.product_name: r.seq for r in keyed.keyed_max_by(df, "product_name", "price", "seq", ["price"]).collect()}
-    assert got == {"MacBook Pro": 0, "iphone pro max": 2}
+    assert got == {"rope": 0, "lamp": 1, "tent": 4}
 
 
-@pytest.mark.parametrize("first,winners", [(True, [0, 0, 2, 2, 2]), (False, [0, 1, 2, 2, 2])])
+@pytest.mark.parametrize("first,winners", [(True, [0, 1, 0, 1, 4, 1, 4]), (False, [0, 1, 0, 1, 4, 5, 4])])
 def test_running_max_by_trace(spark, first, winners):
     df = tables.from_rows(spark, ORDERS, ORDER_SCHEMA)
     out = keyed.running_max_by(df, "product_name", "price", "seq", ["price"], "best_", first, bucket_width=2)
@@ -31,22 +31,21 @@ def test_running_max_by_trace(spark, first, winners):
 
 
 def test_two_tier_prices_keep_the_association(spark):
-    # Made-up orders for the test.
-    reg = spark.createDataFrame([(1, "MacBook Pro", 100, "小明", None), (2, "iphone pro max", 40, "小明", None)],
+    # Made-up orders: for a price of 6, 6 * 0.8 * 0.7 and 6 * (0.8 * 0.7) differ in their last digit.
+    reg = spark.createDataFrame([(1, "lamp", 6, "Noor", None), (2, "rope", 9, "Ida", None)],
                                 "order_id long, product_name string, price int, customer_name string, order_ts timestamp")
-    vip = spark.createDataFrame([(3, "MacBook Pro", 100, "小红", None), (4, "iphone pro max", 30, "小红", None)],
-                                reg.schema)
+    vip = spark.createDataFrame([(3, "lamp", 6, "Ida", None), (4, "tent", 79, "Noor", None)], reg.schema)
     got = {r.order_id: r.actual_price for r in order_jobs.two_tier(reg, vip).collect()}
-    assert got == {1: 80.0, 2: 32.0, 3: 56.0, 4: 16.799999999999997}
+    assert got == {1: 6 * 0.8, 2: 9 * 0.8, 3: 6 * 0.8 * 0.7, 4: 79 * 0.8 * 0.7}
 
 
 def test_word_csv_round_trip(spark, tmp_path):
     src = tmp_path / "words.csv"
-    src.write_text("Hello\nWorld\nHello\nHello\nWorld\nHello\nStream", encoding="utf-8")
+    src.write_text("pear\nfig\npear\nplum\nfig\npear\nquince\nplum\nFig", encoding="utf-8")
     from eventide.plans.table_jobs import batch_word_file_count
 
-    got = {r.word: r["count"] for r in batch_word_file_count(spark, str(src), str(tmp_path / "out"), False).collect()}
-    assert got == {"Hello": 4, "World": 2, "Stream": 1}
+    got = {r.word: r["count"] for r in batch_word_file_count(spark, str(src), str(tmp_path / "out"), 0).collect()}
+    assert got == {"pear": 3, "fig": 2, "plum": 2, "quince": 1, "Fig": 1}
 
 
 def test_word_csv_blank_and_quoted_empty(spark, tmp_path):

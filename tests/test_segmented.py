@@ -36,3 +36,12 @@ def test_segmented_top_speed_equals_scan(spark, odd, horizon, hot, seg, prefix):
     cols = list(want.columns)
     assert len(want) > 0
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_large_ids_stay_exact(spark):
+    base = 2**53 + 1
+    data = [(1, base + 2 * i, float(30 * i)) for i in range(200)]
+    df = spark.createDataFrame(data, "car_id int, reading_id long, distance double")
+    got = segmented.segmented_firings(df, hot_rows=50, segment_rows=40, prefix_rows=8).toPandas()
+    want = triggers.distance_firings(df).toPandas()
+    assert sorted(got.reading_id) == sorted(want.reading_id) == [base + 4 * i for i in range(1, 100)]

@@ -375,3 +375,25 @@ def test_running_max_by_with_two_level_offsets(spark, odd):
                      F.col("_best.price").alias("leader_price"),
                      F.col("_best.customer_name").alias("leader_customer_name"))
     assert_same(got, odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    from eventide.sources import stream
+
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    lines.repartition(4).write.parquet(str(tmp_path / "text_lines.parquet"))
+    for root in (small, str(tmp_path)):
+        out = tmp_path / f"out-{len(root)}"
+        query = (stream.stream_table(spark, root, "text_lines").writeStream.format("parquet").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{out}-checkpoint").start(str(out)))
+        query.awaitTermination()
+        assert spark.read.parquet(str(out)).count() == lines.count() > 0
+
+
+def test_unfinished_versions_are_not_read(spark, tmp_path):
+    from eventide.streaming.runner import VersionedTable
+
+    table = VersionedTable(str(tmp_path / "t"), lambda previous, batch: batch)
+    table(spark.range(3), 0)
+    (tmp_path / "t" / "version=1" / "_temporary").mkdir(parents=True)
+    assert table.read(spark, "id long").count() == 3

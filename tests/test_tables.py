@@ -41,7 +41,19 @@ def test_day_partitions_prune(spark, odd):
     one = table.where(F.col("day") == F.lit(day))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
-    assert one.count() == table.where(F.col("day") == F.lit(day)).count()
+    start = int(datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    points = spark.read.parquet(f"{odd}/car_positions.parquet")
+    assert one.count() == points.where(F.col("ts_ms").between(start, start + 86_400_000 - 1)).count() > 0
+
+
+def test_jobs_leave_other_tables_alone(spark, odd, tmp_path):
+    for name in ("all_orders", "word_counts"):
+        spark.createDataFrame([(1, "mine")], "id long, note string").write.mode("overwrite").saveAsTable(name)
+    (tmp_path / "words.csv").write_text("pear\n", encoding="utf-8")
+    table_jobs.fan_out_inserts(spark, odd).count()
+    table_jobs.batch_word_file_count(spark, str(tmp_path / "words.csv"), str(tmp_path / "out"), 0).count()
+    for name in ("all_orders", "word_counts"):
+        assert [r.note for r in spark.table(name).collect()] == ["mine"]
 
 
 def test_quarantine_matches_sql(spark, odd):
