@@ -16,6 +16,7 @@ range of ids without the rest.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -97,6 +98,13 @@ class TokenEncoder:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def token_encoder(config: str) -> TokenEncoder:
+    """The encoder of a tokenizer file's content. A Python worker keeps it, and the words it knows,
+    from task to task."""
+    return TokenEncoder(config)
+
+
 def to_planes(ids: np.ndarray, bits: int = 8) -> list[bytes]:
     """The 32-bit ids cut into planes of ``bits`` (8 or 1) each, lowest first."""
     table = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
@@ -198,7 +206,7 @@ def _writer(config, folder: str, end_id: int, bits: int):
                     name = f"tokens-{place:06d}-{uuid.uuid4().hex[:8]}.tok"
                     files.create_dir(root, recursive=True)
                     writer = TokenFileWriter(files.open_output_stream(f"{root}/{name}"), bits)
-                    encoder = TokenEncoder(config.value)
+                    encoder = token_encoder(config.value)
                 texts = batch.column(1).slice(row, stop - row).to_pylist()
                 for doc_id, ids in zip(batch.column(0).slice(row, stop - row).to_pylist(),
                                        encoder.encode([t or "" for t in texts])):
