@@ -1,23 +1,18 @@
 """The distance trigger and the top-speed window without one task per key.
 
 The trigger is sequential: a record fires when its measure exceeds the anchor (the measure at the
-last firing) by more than the threshold. One key's records can still be split across tasks:
-
-1. **Speculate.** Each segment of a key (a range of the order column) runs the trigger in parallel
-   as if it started fresh: its first record sets the anchor.
-2. **Verify.** One small pass per key walks its segments in order with the true incoming anchor,
-   replaying only each segment's first ``prefix_rows`` records. As soon as the true anchor equals
-   the speculative anchor after the same record, both runs are in the same state and agree from
-   there on, so the speculative firings after that record are kept. Real readings converge within a
-   few firings, because the two runs fire on the same record once the measure jumps past both
-   thresholds in one step.
-3. **Fall back.** A segment that does not converge within its prefix is recomputed exactly by the
-   ordered scan, from that segment to the key's end, starting from the true anchor.
-
-The verification pass sees ``prefix_rows`` records per segment, not the key's records, and the
-result equals the sequential scan exactly. The speculative output (firings, prefixes, summaries)
-and the verification are checkpointed: both are small next to the input, and the checkpoint keeps
-the Python scan from running twice.
+last firing) by more than the threshold. Still, the records of one key can be split into segments
+that run in parallel, because little of what came before matters to a segment:
+
+* Every firing record is a new high of its segment. From a given high on, the later firings are
+  fixed, and so is the anchor that the segment ends with.
+* The anchor that enters a segment lies between the highest earlier measure less the threshold and
+  that measure. So the segment's first firing is one of its few highs from that measure on, up to the
+  first one above it by more than the threshold.
+
+Each segment that has a successor is therefore summarised by these highs and the anchor each leads to
+(highs in a row that lead to the same anchor count as one). A walk over a key's summaries gives every
+segment its true anchor, and all segments then fire in parallel, exactly as one ordered scan would.
 
 The top-speed window then needs no buffer at all. Evictions happen at firings with a cutoff that
 only grows (the newest time so far minus the horizon), so a record is still buffered at a firing
@@ -27,197 +22,173 @@ found by joining the firings with the records on the key and a time bucket of th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.keyed import DEFAULT_BUCKET_WIDTH, running_agg
+from eventide.operators.triggers import TriggerState, trigger_step
+from eventide.session import ship_package
 
-# Keys with more records than this are split; segments hold about this many records; the
-# verification replays this many records of each segment at most.
-DEFAULT_HOT_ROWS = 1_000_000
+# Segments hold about this many records.
 DEFAULT_SEGMENT_ROWS = 500_000
-DEFAULT_PREFIX_ROWS = 256
-
-
-def _scan_schema(key_type: str) -> str:
-    return (f"kind string, key {key_type}, seg long, idx long, ord long, measure double, anchor double, "
-            f"n long")
-
-
-def _speculate(threshold: float, prefix_rows: int):
-    """Per segment: speculative firings ('f'), the first records with the anchor after each ('p'),
-    and a summary ('s') with the record count and the outgoing anchor. Whole-number columns that a
-    kind of row does not use hold -1: a null would turn the column into doubles and round large ids."""
-    def run(batches):
-        cur = None
-        anchor, idx = None, 0
+_ROWS_OUT = 10_000
+
+
+def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Each segment whole: key, number, the measure of its head row (a list, empty without one), and
+    the order values and measures of its records. Rows arrive sorted, the head row first."""
+    current, parts = None, []
+
+    def whole() -> tuple:
+        head, ords, measures = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+        n = int(head[0])
+        return *current, measures[:n].tolist(), ords[n:], measures[n:]
+
+    for pdf in batches:
+        keys, segs = pdf["key"].to_numpy(), pdf["seg"].to_numpy()
+        columns = pdf["head"].to_numpy(), pdf["ord"].to_numpy(), pdf["measure"].to_numpy(dtype="float64")
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]) | (segs[1:] != segs[:-1])) + 1).tolist(), len(pdf)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if parts and current != (keys[a], segs[a]):
+                yield whole()
+                parts = []
+            current = keys[a], segs[a]
+            parts.append(tuple(c[a:b] for c in columns))
+    if parts:
+        yield whole()
+
+
+def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows gathered into frames."""
+    out = []
+    for row in rows:
+        out.append(row)
+        if len(out) == _ROWS_OUT:
+            yield pd.DataFrame(out, columns=columns)
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
+def _last_anchors(highs: list[float], threshold: float) -> list[float]:
+    """For each of the rising ``highs``, the anchor at the end if the trigger fires there."""
+    last, after = list(highs), len(highs)
+    for i in range(len(highs) - 1, -1, -1):
+        while highs[after - 1] - highs[i] > threshold:
+            after -= 1
+        if after < len(highs):
+            last[i] = last[after]
+    return last
+
+
+def _summarise(threshold: float):
+    """Per segment rows ``(n, entry, out)``: a first firing at or below ``entry``, and above that of
+    the row before, leads to the anchor ``out``. A key's first segment has one row."""
+    def rows(batches):
+        for key, seg, top, _, measures in _segments(batches):
+            if not top:
+                state = TriggerState()
+                trigger_step(state, measures, threshold)
+                yield key, seg, 1, None, state.anchor
+                continue
+            known = measures[~np.isnan(measures)]
+            before = np.maximum.accumulate(np.append(top[0], known))[:-1]
+            highs = known[known > before].tolist()
+            last = _last_anchors(highs, threshold)
+            n = 1
+            for i, high in enumerate(highs):
+                enough = high - top[0] > threshold
+                if enough or i + 1 == len(highs) or last[i + 1] != last[i]:
+                    yield key, seg, n, high, last[i]
+                    n += 1
+                if enough:
+                    break
+
+    return lambda batches: _frames(rows(batches), ["key", "seg", "n", "entry", "out"])
+
+
+def _walk(threshold: float):
+    """The anchor that enters each segment but a key's first. Row 0 of a segment announces it."""
+    def rows(batches):
+        current, anchor, first, open_ = None, None, True, False
         for pdf in batches:
-            keys, segs = pdf["key"].to_numpy(), pdf["seg"].to_numpy()
-            ords, meas = pdf["ord"].to_numpy(), pdf["measure"].to_numpy(dtype="float64")
-            out = {c: [] for c in ("kind", "key", "seg", "idx", "ord", "measure", "anchor", "n")}
-
-            def emit(kind, k, s, i, o, m, a, n):
-                for c, v in zip(out, (kind, k, s, i, o, m, a, n)):
-                    out[c].append(v)
-
-            for k, s, o, d in zip(keys.tolist(), segs.tolist(), ords.tolist(), meas.tolist()):
-                if cur != (k, s):
-                    if cur is not None:
-                        emit("s", cur[0], cur[1], -1, -1, None, anchor, idx)
-                    cur, anchor, idx = (k, s), None, 0
-                if anchor is None:
-                    anchor = d
-                elif d - anchor > threshold:
-                    emit("f", k, s, idx, o, d, anchor, -1)
-                    anchor = d
-                if idx < prefix_rows:
-                    emit("p", k, s, idx, o, d, anchor, -1)
-                idx += 1
-            if out["kind"]:
-                yield pd.DataFrame(out)
-        if cur is not None:
-            yield pd.DataFrame({"kind": ["s"], "key": [cur[0]], "seg": [cur[1]], "idx": [-1], "ord": [-1],
-                                "measure": [None], "anchor": [anchor], "n": [idx]})
-    return run
-
+            for key, seg, n, entry, out in zip(*(pdf[c].tolist() for c in ("key", "seg", "n", "entry", "out"))):
+                if n == 0:
+                    first = key != current
+                    current, open_ = key, True
+                    if not first:
+                        yield key, seg, anchor
+                elif open_ and (first or entry - anchor > threshold):
+                    anchor, open_ = out, False
 
-def _verify(threshold: float, prefix_rows: int):
-    """Per key, over its segments in order: the true firings inside replayed prefixes ('f'), the
-    record after which each segment's speculative firings hold ('c'), and where an exact rescan
-    must start ('x'). Input rows arrive sorted by key, segment, then the prefix records by index
-    before the segment's summary, so memory holds one prefix at a time."""
-    def run(batches):
-        cur_key, anchor, stopped = None, None, False
-        prefix = []
-        for pdf in batches:
-            out = []
-            for kind, k, s, i, o, d, a, n in zip(pdf["kind"].tolist(), pdf["key"].tolist(), pdf["seg"].tolist(),
-                                                  pdf["idx"].tolist(), pdf["ord"].tolist(),
-                                                  pdf["measure"].tolist(), pdf["anchor"].tolist(),
-                                                  pdf["n"].tolist()):
-                if k != cur_key:
-                    cur_key, anchor, stopped, prefix = k, None, False, []
-                if stopped:
-                    continue
-                if kind == "p":
-                    prefix.append((i, o, d, a))
-                    continue
-                rows, prefix = prefix, []
-                if anchor is None:
-                    out.append(("c", k, s, -1, -1, None, None))
-                    anchor = a
-                    continue
-                found, current, coupled = [], anchor, None
-                for pi, po, pd_, spec in rows:
-                    if pd_ - current > threshold:
-                        found.append(("f", k, s, pi, po, pd_, current))
-                        current = pd_
-                    if current == spec:
-                        coupled = pi
-                        break
-                if coupled is not None:
-                    out.extend(found)
-                    out.append(("c", k, s, coupled, -1, None, None))
-                    anchor = a
-                elif n <= prefix_rows:
-                    out.extend(found)
-                    out.append(("c", k, s, n - 1, -1, None, None))
-                    anchor = current
-                else:
-                    out.append(("x", k, s, -1, -1, None, anchor))
-                    stopped = True
-            if out:
-                yield pd.DataFrame(out, columns=["kind", "key", "seg", "idx", "ord", "measure", "anchor"])
-    return run
+    return lambda batches: _frames(rows(batches), ["key", "seg", "measure"])
 
 
-def _rescan(threshold: float):
-    """Exact ordered scan of the keys that need it, starting from their given anchor."""
+def _fire(threshold: float):
+    """The firings of each segment, from the anchor in its head row on."""
     def run(batches):
-        cur, anchor = None, None
-        for pdf in batches:
-            res = {"ord": [], "key": [], "measure": [], "anchor": []}
-            for k, o, d, start in zip(pdf["key"].tolist(), pdf["ord"].tolist(), pdf["measure"].tolist(),
-                                      pdf["start"].tolist()):
-                if k != cur:
-                    cur, anchor = k, start
-                if d - anchor > threshold:
-                    res["ord"].append(o)
-                    res["key"].append(k)
-                    res["measure"].append(d)
-                    res["anchor"].append(anchor)
-                    anchor = d
-            if res["ord"]:
-                yield pd.DataFrame(res)
+        found = {"ord": [], "key": [], "measure": [], "anchor": []}
+        for key, _, anchor, ords, measures in _segments(batches):
+            fired, anchors = trigger_step(TriggerState(*anchor), measures, threshold)
+            for column, values in zip(found.values(), (ords[fired], [key] * len(fired), measures[fired], anchors)):
+                column.extend(values)
+            if len(found["ord"]) >= _ROWS_OUT:
+                yield pd.DataFrame(found)
+                found = {c: [] for c in found}
+        if found["ord"]:
+            yield pd.DataFrame(found)
     return run
 
 
 def segmented_firings(df: DataFrame, key: str = "car_id", order: str = "reading_id", measure: str = "distance",
-                      threshold: float = 50.0, hot_rows: int = DEFAULT_HOT_ROWS,
-                      segment_rows: int = DEFAULT_SEGMENT_ROWS, prefix_rows: int = DEFAULT_PREFIX_ROWS) -> DataFrame:
+                      threshold: float = 50.0, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
     """The distance trigger's firings (``order, key, measure, anchor``), equal to the ordered scan.
 
-    Records with a null measure are skipped; ``order`` must be integral. Keys with at most
-    ``hot_rows`` records run the ordered scan, one key at a time per task. Hotter keys are cut
-    into segments of about ``segment_rows`` records (by their own order range) and run the
-    speculate-verify-fall-back scheme of the module notes.
+    Records with a null key or measure are skipped; ``order`` must be integral and ``threshold`` not
+    negative. Each key is cut by its own range of ``order`` into segments of about ``segment_rows``
+    records, which run in parallel (see the module notes).
     """
-    from eventide.operators.triggers import distance_firings
-    from eventide.session import ship_package, work_dir
-
-    spark = df.sparkSession
-    ship_package(spark)
-    work_dir(spark)
+    ship_package(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
-    rows = (df.where(F.col(measure).isNotNull())
+    rows = (df.where(F.col(measure).isNotNull() & F.col(key).isNotNull())
             .select(F.col(key).alias("key"), F.col(order).cast("long").alias("ord"),
                     F.col(measure).cast("double").alias("measure")))
-    stats = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("ord").alias("_lo"),
-                                    F.max("ord").alias("_hi"))
-    hot = (stats.where(F.col("_n") > F.lit(hot_rows))
-           .select("key", "_lo", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                                                            / F.ceil(F.col("_n") / F.lit(segment_rows))))
-                   .cast("long").alias("_width")))
-    if hot.isEmpty():
-        return distance_firings(df, key, order, measure, threshold)
-    hot = hot.checkpoint()
-    cold = rows.join(hot.select("key"), "key", "left_anti")
-    cold_out = distance_firings(cold.select(F.col("key").alias(key), F.col("ord").alias(order),
-                                            F.col("measure").alias(measure)), key, order, measure, threshold)
-    hot_rows_df = (rows.join(hot, "key")
-                   .withColumn("seg", F.floor((F.col("ord") - F.col("_lo")) / F.col("_width")).cast("long"))
-                   .drop("_lo", "_width"))
-    hot_out = _segmented(hot_rows_df, key_type, threshold, prefix_rows)
-    hot_out = hot_out.select(F.col("ord").alias(order), F.col("key").alias(key), F.col("measure").alias(measure),
-                             "anchor")
-    return cold_out.select(order, key, measure, "anchor").unionByName(hot_out)
-
-
-def _segmented(rows: DataFrame, key_type: str, threshold: float, prefix_rows: int) -> DataFrame:
-    """Speculate, verify and rescan over rows with columns ``key, ord, measure, seg``."""
-    scanned = (rows.repartition("key", "seg").sortWithinPartitions("key", "seg", "ord")
-               .mapInPandas(_speculate(threshold, prefix_rows), _scan_schema(key_type))).checkpoint()
-    verified = (scanned.where(F.col("kind") != "f").repartition("key")
-                .sortWithinPartitions("key", "seg", F.col("kind").asc(), "idx")
-                .mapInPandas(_verify(threshold, prefix_rows),
-                             f"kind string, key {key_type}, seg long, idx long, ord long, measure double, "
-                             f"anchor double")).checkpoint()
-    holds = verified.where(F.col("kind") == "c").select("key", "seg", F.col("idx").alias("after"))
-    speculative = (scanned.where(F.col("kind") == "f").join(holds, ["key", "seg"])
-                   .where(F.col("idx") > F.col("after")).select("ord", "key", "measure", "anchor"))
-    replayed = verified.where(F.col("kind") == "f").select("ord", "key", "measure", "anchor")
-    restart = verified.where(F.col("kind") == "x").select("key", F.col("seg").alias("from_seg"),
-                                                          F.col("anchor").alias("start"))
-    tail = (rows.join(restart, "key").where(F.col("seg") >= F.col("from_seg"))
-            .repartition("key").sortWithinPartitions("key", "ord")
-            .mapInPandas(_rescan(threshold), f"ord long, key {key_type}, measure double, anchor double"))
-    return speculative.unionByName(replayed).unionByName(tail)
+    span = F.col("hi") - F.col("lo") + 1
+    sizes = (rows.groupBy("key").agg(F.count("*").alias("n"), F.min("ord").alias("lo"), F.max("ord").alias("hi"))
+             .withColumn("width", F.ceil(span / F.ceil(F.col("n") / segment_rows)).cast("long"))
+             .select("key", "lo", "width", F.expr("(hi - lo) div width").alias("last_seg")))
+    rows = rows.join(sizes, "key").select("key", F.expr("(ord - lo) div width").alias("seg"), F.lit(False).alias("head"),
+                                          "ord", "measure", "last_seg")
+
+    def by_segment(records: DataFrame, heads: DataFrame) -> DataFrame:
+        """Each segment's records in one task, in order, behind the row that tells of what came before."""
+        heads = heads.select("key", "seg", F.lit(True).alias("head"), F.lit(0).cast("long").alias("ord"), "measure")
+        return (records.select(heads.columns).unionByName(heads).repartition("key", "seg")
+                .sortWithinPartitions("key", "seg", F.desc("head"), "ord"))
+
+    split = rows.where("last_seg > 0")
+    earlier = Window.partitionBy("key").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    tops = split.groupBy("key", "seg").agg(F.max(F.when(~F.isnan("measure"), F.col("measure"))).alias("top")).select(
+        "key", "seg", F.max("top").over(earlier).alias("measure"), F.count("*").over(earlier).alias("before"))
+    summaries = by_segment(split.where("seg < last_seg"), tops.where("before > 0")).mapInPandas(
+        _summarise(threshold), f"key {key_type}, seg long, n long, entry double, out double")
+    nothing = F.lit(None).cast("double")
+    announced = tops.select("key", "seg", F.lit(0).cast("long").alias("n"), nothing.alias("entry"), nothing.alias("out"))
+    anchors = (summaries.unionByName(announced).repartition("key").sortWithinPartitions("key", "seg", "n")
+               .mapInPandas(_walk(threshold), f"key {key_type}, seg long, measure double"))
+    fired = by_segment(rows, anchors).mapInPandas(
+        _fire(threshold), f"ord long, key {key_type}, measure double, anchor double")
+    return fired.toDF(order, key, measure, "anchor")
 
 
 def segmented_top_speed(df: DataFrame, horizon: int, threshold: float = 50.0, key: str = "car_id",
-                        order: str = "reading_id", hot_rows: int = DEFAULT_HOT_ROWS,
-                        segment_rows: int = DEFAULT_SEGMENT_ROWS, prefix_rows: int = DEFAULT_PREFIX_ROWS,
+                        order: str = "reading_id", segment_rows: int = DEFAULT_SEGMENT_ROWS,
                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Top-speed window (``car_id, fire_reading_id, reading_id, speed, distance, ts_ms``) from
     segmented firings and a band join on time; equal to the buffered scan.
@@ -229,7 +200,7 @@ def segmented_top_speed(df: DataFrame, horizon: int, threshold: float = 50.0, ke
     """
     kept = df.where(F.col("distance").isNotNull() & F.col("ts_ms").isNotNull()).select(
         key, order, "speed", "distance", "ts_ms")
-    fired = segmented_firings(kept, key, order, "distance", threshold, hot_rows, segment_rows, prefix_rows)
+    fired = segmented_firings(kept, key, order, "distance", threshold, segment_rows)
     newest = running_agg(kept.select(key, order, "ts_ms"), key, [order], F.col("ts_ms"), "max", "_newest",
                          bucket_width)
     newest = newest.groupBy(key, order).agg(F.max("_newest").alias("_newest"))

@@ -26,7 +26,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIRING_SCHEMA = "reading_id bigint, car_id int, distance double, anchor double"
 TOP_SPEED_SCHEMA = ("car_id int, fire_reading_id bigint, reading_id bigint, speed int, "
                     "distance double, ts_ms bigint")
 
@@ -122,7 +121,8 @@ def distance_firings(df: DataFrame, key: str = "car_id", order: str = "reading_i
                      measure: str = "distance", threshold: float = 50.0) -> DataFrame:
     """The records at which ``measure`` has grown by more than ``threshold`` since the last firing.
 
-    Records with a null measure are skipped. Output: ``reading_id, car_id, distance, anchor``.
+    Records with a null measure are skipped. Output: ``order, key, measure, anchor``, under the
+    names given, the measure as a double.
     """
     from eventide.session import ship_package
 
@@ -142,14 +142,15 @@ def distance_firings(df: DataFrame, key: str = "car_id", order: str = "reading_i
                 fired, anchors = trigger_step(state, part[measure].to_numpy(dtype="float64"), threshold)
                 if fired:
                     res.append(pd.DataFrame({
-                        "reading_id": part[order].to_numpy()[fired],
-                        "car_id": part[key].to_numpy()[fired],
-                        "distance": part[measure].to_numpy()[fired],
+                        order: part[order].to_numpy()[fired],
+                        key: part[key].to_numpy()[fired],
+                        measure: part[measure].to_numpy(dtype="float64")[fired],
                         "anchor": anchors}))
             if res:
                 yield pd.concat(res, ignore_index=True)
 
-    return rows.mapInPandas(scan, FIRING_SCHEMA)
+    types = {c: df.schema[c].dataType.simpleString() for c in (order, key)}
+    return rows.mapInPandas(scan, f"`{order}` {types[order]}, `{key}` {types[key]}, `{measure}` double, anchor double")
 
 
 def top_speed_frame(rows: list[tuple], key_value) -> pd.DataFrame:
@@ -195,8 +196,3 @@ def top_speed(df: DataFrame, horizon: int, threshold: float = 50.0, key: str = "
                 yield pd.concat(res, ignore_index=True)
 
     return rows.mapInPandas(scan, TOP_SPEED_SCHEMA)
-
-
-def delta_trigger(df: DataFrame, key: str, order: str, measure: str, threshold: float) -> DataFrame:
-    """Generic name of ``distance_firings``: records whose measure grew by more than ``threshold``."""
-    return distance_firings(df, key, order, measure, threshold)

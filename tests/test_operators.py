@@ -33,9 +33,9 @@ def test_combined_watermark(spark, odd):
     assert_same(timeops.combined_watermark(r, "gateway", "ts_ms"), odd, car_jobs.GATEWAY_WATERMARK_SQL)
 
 
-def test_delta_trigger(spark, odd):
+def test_distance_trigger(spark, odd):
     r = spark.read.parquet(f"{odd}/car_readings.parquet")
-    assert_same(triggers.delta_trigger(r, "car_id", "reading_id", "distance", 50.0), odd,
+    assert_same(triggers.distance_firings(r), odd,
                 car_jobs.DISTANCE_TRIGGER_FIRINGS_SQL)
 
 
