@@ -24,6 +24,14 @@ SELECT car_id, count(*)::BIGINT AS readings, count(speed)::BIGINT AS speeds, min
 FROM car_readings GROUP BY car_id
 """
 
+TRIP_START_READING_SQL = """
+SELECT t.trip_id, t.car_id, t.pickup_ts, r.reading_id, r.ts_ms AS reading_ts_ms, r.speed, r.distance
+FROM trips t ASOF LEFT JOIN (
+    SELECT * FROM car_readings WHERE ts_ms IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY car_id, ts_ms ORDER BY reading_id DESC) = 1
+) r ON t.car_id = r.car_id AND epoch_ms(t.pickup_ts) >= r.ts_ms
+"""
+
 SPEED_BAND_COUNTS_SQL = """
 SELECT car_id, (floor(speed / 10) * 10)::INTEGER AS band, count(*)::BIGINT AS readings
 FROM car_readings GROUP BY ALL
@@ -356,3 +364,21 @@ def gateway_lag_profile(spark: SparkSession, root: str) -> DataFrame:
                       (late_n / F.col("readings")).alias("late_share"),
                       F.col("_q")[0].cast("long").alias("p50_lateness_ms"),
                       F.col("_q")[1].cast("long").alias("p95_lateness_ms"))
+
+
+def trip_start_reading(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
+    """For every trip, its car's latest reading at or before the pickup: speed and odometer at the start.
+
+    An as-of join as a running maximum: trips and readings form one timeline per car, cut into buckets
+    of ``bucket_ms``, and the latest reading so far is carried along. So a car with very many readings
+    is spread over tasks, and a reading counts however old it is. Trips without one keep their row.
+    """
+    reading = F.struct(F.col("ts_ms").alias("reading_ts_ms"), "reading_id", "speed", "distance")
+    seen = readings(spark, root).where(F.col("ts_ms").isNotNull()).select(
+        "car_id", F.col("ts_ms").alias("at"), F.lit(0).alias("is_trip"), reading.alias("reading"))
+    trips = load(spark, root, "trips").select(
+        "car_id", F.unix_millis("pickup_ts").alias("at"), F.lit(1).alias("is_trip"), "trip_id", "pickup_ts")
+    timeline = seen.unionByName(trips, allowMissingColumns=True)
+    latest = keyed.running_agg(timeline, "car_id", ["at", "is_trip"], F.col("reading"), "max", "latest", bucket_ms)
+    return latest.where("is_trip = 1").select("trip_id", "car_id", "pickup_ts", "latest.reading_id",
+                                              "latest.reading_ts_ms", "latest.speed", "latest.distance")

@@ -33,6 +33,7 @@ CASES = [
     (car_jobs.reading_position_join_table, car_jobs.READING_POSITION_JOIN_SQL),
     (car_jobs.nyc_speed_by_car, car_jobs.NYC_SPEED_BY_CAR_SQL),
     (car_jobs.distance_trigger_firings, car_jobs.DISTANCE_TRIGGER_FIRINGS_SQL),
+    (car_jobs.trip_start_reading, car_jobs.TRIP_START_READING_SQL),
     (geo_jobs.trips_inside_nyc, geo_jobs.TRIPS_INSIDE_NYC_SQL),
     (geo_jobs.sql_geofence_function, geo_jobs.SQL_GEOFENCE_FUNCTION_SQL),
     (geo_jobs.cell_density, geo_jobs.CELL_DENSITY_SQL),
