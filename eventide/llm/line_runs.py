@@ -1,15 +1,17 @@
 """Runs of lines that repeat across documents: keep the first, delete the later ones.
 
-A run counts from ``min_words`` words on, over however many lines. For every line, the shortest run
-from it that has enough words is its window. Winnowing picks the smallest line hash of each window as
-its fingerprint: equal windows always pick the same one, so only windows whose fingerprint line occurs
-in several places can repeat. Their positions are joined by fingerprint and then compared whole. Each
-window that occurred earlier marks its lines, which extends a match both ways as far as the run goes.
+A run counts from ``min_words`` words on, over however many lines. Every line has two windows: the
+shortest runs with enough words that begin and that end with it. Winnowing picks the smallest line hash
+of each window as its fingerprint: equal windows always pick the same one, so only windows whose
+fingerprint line occurs in several places can repeat. Their positions are joined by fingerprint and then
+compared whole. Each window that occurred earlier marks its lines. A line of a repeated run has enough
+words from it to the run's end, or from the run's start to it, or lies in the window that begins the run;
+so the windows together mark the run from its first line to its last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventide.llm.frames import stored
@@ -19,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """The window of every line of the documents ``(id, text)`` that has one.
+    """The windows of every line of the documents ``(id, text)``, those that begin and that end with it.
 
     ``at`` and ``end`` are line numbers, ``content`` the hash of the whole window, ``mark`` and
     ``mark_at`` its fingerprint and the fingerprint's line. Lines without words are passed over.
@@ -28,14 +30,23 @@ def windows(docs: DataFrame, min_words: int) -> DataFrame:
              .select("id", "at", F.xxhash64(F.trim("line")).alias("hash"), F.regexp_count("line", F.lit(WORD)).alias("words"))
              .where("words > 0").groupBy("id", "at").agg(F.first("hash").alias("hash"), F.first("words").alias("words")))
     by_line = Window.partitionBy("id").orderBy("at")
-    before = F.sum("words").over(by_line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
-    # Lines that begin less than min_words words after a line begins make up its window.
+    lines = lines.withColumn("after", F.sum("words").over(by_line.rowsBetween(Window.unboundedPreceding, 0)))
+    lines = lines.withColumn("before", F.col("after") - F.col("words"))
+    # Lines that begin less than min_words words after a line begins make up the window from it, and
+    # lines that end less than min_words words before it ends the window up to it.
     ahead = Window.partitionBy("id").orderBy("before").rangeBetween(0, min_words - 1)
-    return lines.withColumn("before", before).select(
-        "id", "at", F.max("at").over(ahead).alias("end"), F.xxhash64(F.collect_list("hash").over(ahead)).alias("content"),
-        F.min(F.struct("hash", "at")).over(ahead).alias("low"), F.sum("words").over(ahead).alias("words"),
-    ).where(F.col("words") >= min_words).select("id", "at", "end", "content", F.col("low.hash").alias("mark"),
-                                                F.col("low.at").alias("mark_at"))
+    behind = Window.partitionBy("id").orderBy("after").rangeBetween(1 - min_words, 0)
+
+    def window(frame: WindowSpec, spare: Column) -> Column:
+        return F.struct(F.min("at").over(frame).alias("at"), F.max("at").over(frame).alias("end"),
+                        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
+                        F.min(F.struct("hash", "at")).over(frame).alias("low"),
+                        (F.sum("words").over(frame) - spare).alias("words"))
+
+    # A window up to a line that is too short without this line is also the window from its first line.
+    both = lines.select("id", F.array(window(ahead, F.lit(0)), window(behind, F.col("words"))).alias("both"))
+    return both.select("id", F.inline(F.filter("both", lambda w: w["words"] >= min_words))).select(
+        "id", "at", "end", "content", F.col("low.hash").alias("mark"), F.col("low.at").alias("mark_at"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int, folder: str) -> DataFrame:
@@ -56,13 +67,14 @@ def repeated_runs(docs: DataFrame, min_words: int, folder: str) -> DataFrame:
 
 
 def without_lines(text: Column, runs: Column) -> Column:
-    """``text`` without the line ranges ``runs``: the lines between them, joined again."""
+    """``text`` without the line ranges ``runs``: the stretches between them that have words, joined again."""
     lines = F.split(text, "\n")
     gap_start = F.concat(F.array(F.lit(0)), F.transform(runs, lambda r: r["end"] + 1))
     gap_stop = F.concat(F.transform(runs, lambda r: r["at"]), F.array(F.size(lines)))
     gaps = F.zip_with(gap_start, gap_stop, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    return F.array_join(F.flatten(F.transform(F.array(lines), lambda whole: F.flatten(
-        F.transform(gaps, lambda g: F.slice(whole, g["a"] + 1, g["b"] - g["a"]))))), "\n")
+    return F.array_join(F.flatten(F.transform(F.array(lines), lambda whole: F.flatten(F.filter(
+        F.transform(gaps, lambda g: F.slice(whole, g["a"] + 1, g["b"] - g["a"])),
+        lambda part: F.exists(part, lambda line: line.rlike(WORD)))))), "\n")
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -70,8 +82,9 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A run is any number of consecutive lines with ``min_words`` words or more together; lines are
     compared without outer spaces, and lines without words do not count. Of equal runs the one in the
-    document with the smallest id, nearest its top, stays. A document whose lines were all copies is
-    left with an empty text. Null and empty texts and rows without an id pass unchanged. Rows that
+    document with the smallest id, nearest its top, stays. Lines without words go too where nothing
+    else is left between deleted runs, or between one and an end of the text; so a document whose lines
+    were all copies is left with an empty text. Null and empty texts and rows without an id pass unchanged. Rows that
     repeat an id must be copies; they count as one document and each come back.
     """
     folder = run_dir(docs.sparkSession, "line-runs")

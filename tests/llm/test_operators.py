@@ -103,29 +103,42 @@ def test_contamination_equals_window_search(spark, texts, block_bytes):
     assert any(hits for _, hits, _ in want)
 
 
-def test_repeated_runs_equal_ordered_search(spark, texts):
+def test_repeated_runs_equal_search_of_all_runs(spark, texts):
+    rng = random.Random(11)
+    pool = [" ".join(made_up_words(rng, n)) for n in (60, 20, 5, 30, 10, 30, 70, 55, 1, 49, 12, 3, 80, 8)]
+    texts = [*texts, "\n".join(pool), "\n".join(pool[:2]), "\n" + "\n\n\n".join(pool[6:9]) + "\n\n"]
+    for i in range(40):
+        parts = []
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(pool))
+            parts += [*pool[at:at + rng.randrange(1, 7)], *rng.choice([[], [""], ["", " "], [f"own line {i}"]])]
+        texts.append("\n".join(parts))
     seen, want = set(), []
-    gone = defaultdict(set)
-    lines = [(t or "").split("\n") for t in texts]
-    for i, own in enumerate(lines):
+    for text in texts:
+        own, gone = (text or "").split("\n"), set()
         for at in range(len(own)):
-            stop, size, run = at, 0, []
-            while words_of(own[at]) and stop < len(own) and size < 50:
+            size, run = 0, ()
+            for stop in range(at, len(own) if words_of(own[at]) else at):
                 if words_of(own[stop]):
                     size += len(words_of(own[stop]))
-                    run.append(own[stop].strip(" "))
-                stop += 1
-            if size >= 50:
-                if tuple(run) in seen:
-                    gone[i].update(range(at, stop))
-                seen.add(tuple(run))
-    for i, text in enumerate(texts):
-        want.append(text if i not in gone else "\n".join(x for k, x in enumerate(lines[i]) if k not in gone[i]))
+                    run += (own[stop].strip(" "),)
+                    if size >= 50:
+                        if run in seen:
+                            gone.update(range(at, stop + 1))
+                        seen.add(run)
+        stretches = [[]]
+        for k, line in enumerate(own):
+            if k in gone:
+                stretches.append([])
+            else:
+                stretches[-1].append(line)
+        left = [line for part in stretches if words_of(" ".join(part)) for line in part]
+        want.append("\n".join(left) if gone else text)
     docs = documents(spark, texts)
     got = drop_repeated_runs(docs)
     assert got.columns == docs.columns
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == want
-    assert gone
+    assert want.count("") > texts.count("") + 2
 
 
 def test_quality_counts_and_furniture(spark, texts):
