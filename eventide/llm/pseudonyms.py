@@ -23,7 +23,12 @@ DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SECURITY_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<!\d)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((MAIL, ADDRESS, DATE, SECURITY_NUMBER, PHONE, CARD))
+OTHERS = "|".join((MAIL, ADDRESS, DATE, SECURITY_NUMBER, PHONE))
+# Where a card number can be, alone or next to other numbers.
+NUMBERS = r"\d[\d -]{12,}+"
+# The first digits of cards by their number of digits, the most usual first. Their groups have three digits or more.
+CARD_KINDS = {16: "[456]|35|2[2-7]", 15: "3[47]", 14: "3[0689]", 19: "[46]", 18: "6", 17: "6", 13: "4"}
+KNOWN_CARDS = [rf"(?<!\d)(?={first})(?=\d{{3}})(?=(\d(?:(?:[ -](?=\d{{3}}))?\d){{{n - 1}}})(?!\d))" for n, first in CARD_KINDS.items()]
 # Every run of four years between these days has 1,461 days, so days split into two exact halves.
 FIRST_DAY, DAYS, BLOCK_DAYS = "1900-03-01", 73_050, 1_461
 
@@ -77,6 +82,23 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _valid_card(text: Column) -> Column:
+    return check_sum(_digits(text)) % 10 == 0
+
+
+def valid_cards(text: Column) -> Column:
+    """The different valid card numbers in ``text``, as written there, also next to other numbers.
+
+    A number of no known kind of card counts if it stands alone and passes the check.
+    """
+    numbers = F.array_join(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), "\n")
+    known = _then(numbers, lambda n: F.filter(F.array_distinct(F.concat(
+        *(F.regexp_extract_all(n, F.lit(kind), F.lit(1)) for kind in KNOWN_CARDS))), _valid_card))
+    alone = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(f"{OTHERS}|({CARD})"), F.lit(1))),
+                     lambda c: (c != "") & _valid_card(c))
+    return _then(known, lambda k: F.concat(k, F.filter(alone, lambda c: ~F.exists(k, lambda x: F.contains(c, x)))))
+
+
 def _halves(digits: Column, key: str) -> Column:
     """A digit string of any length from 2 to 36, permuted among the strings of that length."""
     left = F.floor(F.length(digits) / 2).cast("int")
@@ -91,7 +113,7 @@ def _card(text: Column, key: str) -> Column:
     def renumbered(digits: Column) -> Column:
         body = F.concat(F.substring(digits, 1, 1), _halves(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
         return _then(body, lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-    return _then(_digits(text), lambda d: F.when(check_sum(d) % 10 == 0, _refilled(text, renumbered(d))).otherwise(text))
+    return _then(_digits(text), lambda d: F.when(_valid_card(d), _refilled(text, renumbered(d))).otherwise(text))
 
 
 def _phone(text: Column, key: str) -> Column:
@@ -161,10 +183,14 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     back alike; other columns are ignored. Every document is treated by itself, without a shuffle.
     """
     text = F.col(text_col)
-    found = docs.select(F.col(id_col), text.alias("whole"), F.when(
-        text.rlike(r"@|\d[ .-]?\d"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("values"))
+    # Only valid card numbers are part of the pattern, so no longer number hides them or a value beside them.
+    cards = F.when(text.rlike(NUMBERS), valid_cards(text))
+    found = docs.select(F.col(id_col), text.alias("whole"), cards.alias("cards")).withColumn("pattern", F.when(
+        F.size("cards") > 0, F.concat(F.lit(OTHERS + r"|(?<!\d)(?=\d)(?:"), F.array_join("cards", "|"), F.lit(r")(?!\d)"))).otherwise(OTHERS))
+    found = found.withColumn("values", F.when(
+        F.col("whole").rlike(r"@|\d[ .-]?\d"), F.regexp_extract_all("whole", F.col("pattern"), F.lit(0))))
     swapped = found.withColumn("changed", F.transform("values", lambda v: pseudonym(v, key)))
-    joined = F.array_join(F.zip_with(F.split("whole", ANY), "changed", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
+    joined = F.array_join(F.zip_with(F.split("whole", F.col("pattern")), "changed", lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
     new = F.filter(F.zip_with("values", "changed", lambda a, b: a != b), lambda differs: differs)
     some = F.coalesce(F.size("values"), F.lit(0)) > 0
     return swapped.select(id_col, F.when(some, joined).otherwise(F.col("whole")).alias("text"),

@@ -178,6 +178,23 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert (none["text"], none["n_replaced"], empty["text"]) == (None, 0, "")
 
 
+def test_pseudonyms_of_cards_next_to_other_numbers(spark):
+    # All numbers here are made up for the test.
+    plain, spaced, short = "4785380592391139", "4785 3805 9239 1139", "3782 822463 10005"
+    forms = [f"{plain}", f"{spaced} 05/27", f"{plain} 123", f"order 12 {plain}", f"1234 {spaced} 05/27", f"{plain}-123 1",
+             f"{short} 1234", f"7 {short}", f"{plain} {short}", f"{spaced} 10.0.255.3", f"{spaced} 152-555-3824"]
+    rows = pseudonymize(documents(spark, forms), "k").orderBy("doc_id").collect()
+    new = rows[0]["text"]
+    new_spaced = " ".join(new[i:i + 4] for i in range(0, 16, 4))
+    new_short = rows[7]["text"][2:]
+    assert new != plain and new_short != short
+    assert [r["text"] for r in rows[:9]] == [
+        t.replace(plain, new).replace(spaced, new_spaced).replace(short, new_short) for t in forms[:9]]
+    assert [r["n_replaced"] for r in rows] == [1] * 8 + [2] * 3
+    for row, other in zip(rows[9:], ("10.0.255.3", "152-555-3824")):
+        assert row["text"].startswith(new_spaced + " ") and other not in row["text"]
+
+
 def test_pseudonyms_never_collide(spark):
     rows = [(i, f"{i // 65536 + 1}.7.{i // 256 % 256}.{i % 256}") for i in range(0, 200_000, 97)]
     found = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k")
