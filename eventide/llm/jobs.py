@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from eventide.llm import language, toxicity
 from eventide.llm.contamination import contamination
+from eventide.llm.importance import resample
 from eventide.llm.line_runs import drop_repeated_runs
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.pieces import decode_pieces, encode_pieces
 from eventide.llm.pseudonyms import pseudonymize
 from eventide.llm.quality import quality
+from eventide.llm.token_counts import count_tokens
 from eventide.llm.token_files import read_token_files, write_token_files
 from eventide.llm.url_rules import ALLOW, BLOCK, judge_urls
 from eventide.session import run_dir
@@ -102,3 +104,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(language.fold("doc_id", 5) != 0))
     found = toxicity.score(docs, model)
     return found.select("doc_id", (language.fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its likeness to the benchmark's words, and its rank if it is among the tenth drawn."""
+    found = resample(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=10, longest=1)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model", limit: int = 4096) -> DataFrame:
+    """Per document its size in bytes and SentencePiece tokens, and whether it is over a context's limit."""
+    return count_tokens(table(spark, root, "documents"), tokenizer_file(model), limit)
