@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.session import ship_package
@@ -34,4 +33,4 @@ def only_ids(docs: DataFrame, ids: DataFrame, id_col: str, keep: bool = True) ->
     """The rows of ``docs`` whose id is in the one-column table ``ids`` (or is not, with ``keep=False``)."""
     wanted = ids.toDF("wanted_id")
     how = "left_semi" if keep else "left_anti"
-    return docs.join(wanted, docs[id_col] == F.col("wanted_id"), how)
+    return docs.join(wanted, docs[id_col] == wanted["wanted_id"], how)

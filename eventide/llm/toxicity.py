@@ -78,19 +78,22 @@ def _word_documents(known: frozenset[str] | None):
     return run
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Words with the log odds that a toxic rather than a clean text of ``(text, toxic)`` has them."""
+def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS) -> dict[str, float]:
+    """Words with the log odds that a toxic rather than a clean text of ``(text, toxic)`` has them.
+
+    The ``size`` commonest words with high odds are kept, out of the ``50 * size`` commonest of toxic texts.
+    """
     def counts(label: int, known: frozenset[str] | None) -> DataFrame:
         texts = labelled.where(F.col("toxic") == label).select("text")
         return map_arrow(texts, _word_documents(known), "word string, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    common = counts(1, None).where(F.col("docs") >= LEAST_DOCUMENTS).orderBy(F.desc("docs"), "word").limit(50 * LEXICON_WORDS)
+    common = counts(1, None).where(F.col("docs") >= LEAST_DOCUMENTS).orderBy(F.desc("docs"), "word").limit(50 * size)
     toxic = {r["word"]: r["docs"] for r in common.collect()}
     clean = {r["word"]: r["docs"] for r in counts(0, frozenset(toxic)).collect()} if toxic else {}
     odds = {w: math.log((n + 0.5) / (sizes.get(1, 0) + 1)) - math.log((clean.get(w, 0) + 0.5) / (sizes.get(0, 0) + 1))
             for w, n in toxic.items()}
-    chosen = sorted((w for w in odds if odds[w] >= LEAST_ODDS), key=lambda w: (-toxic[w], w))[:LEXICON_WORDS]
+    chosen = sorted((w for w in odds if odds[w] >= LEAST_ODDS), key=lambda w: (-toxic[w], w))[:size]
     return {w: odds[w] for w in chosen}
 
 
@@ -114,11 +117,11 @@ def with_features(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+          label_col: str = "toxic", sample: int = SAMPLE, lexicon_words: int = LEXICON_WORDS) -> ToxicityModel:
     """A model learned from about ``sample`` labelled documents, picked by a hash of their id.
 
-    Equal texts count once. Null labels and texts teach nothing. A fifth of the sample is kept from
-    the trees and calibrates them.
+    Equal texts count once. Null labels and texts teach nothing; other columns are ignored. A fifth of the
+    sample is kept from the trees and the lexicon, which has up to ``lexicon_words`` words, and calibrates them.
     """
     folder = run_dir(docs.sparkSession, "toxicity")
     marked = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
@@ -126,16 +129,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = min(1.0, sample / max(1, marked.count()))
     picked = marked.where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 20)) < share * (1 << 20))
     # The labels picked are bounded by the sample size, so they are sent to the documents.
-    texts = docs.join(F.broadcast(picked), docs[id_col] == F.col("label_id")).where(F.col(text_col).isNotNull())
-    rows = stored(texts.groupBy(F.xxhash64(text_col).alias("id")).agg(
-        F.first(text_col).alias("text"), F.max("toxic").alias("toxic")), folder, "training")
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text"))
+    rows = stored(texts.join(F.broadcast(picked), "label_id").groupBy(F.xxhash64("text").alias("id")).agg(
+        F.first("text").alias("text"), F.max("toxic").alias("toxic")), folder, "training")
     base = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < base < 1:
         return ToxicityModel({}, None, None, base)
-    lexicon = learn_lexicon(rows)
+    held = F.pmod(F.col("id"), F.lit(5)) == 0
+    lexicon = learn_lexicon(rows.where(~held), lexicon_words)
     table = stored(with_features(rows, lexicon).join(rows.select("id", F.col("toxic").cast("double").alias("toxic")), "id"),
                    folder, "features")
-    held = F.pmod(F.col("id"), F.lit(5)) == 0
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(table.where(~held))
     raw = trees.transform(table.where(held)).select(vector_to_array("probability")[1].alias("raw"), "toxic")
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw) if raw.head(1) else None

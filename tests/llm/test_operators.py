@@ -267,7 +267,7 @@ def test_language_of_held_out_texts(spark):
     lang = [("aa", "bb", "cc")[i % 3] for i in range(240)]
     rows = [" ".join("".join(rng.choices(parts[x], k=3)) for _ in range(60)) for x in lang]
     model = language.train(documents(spark, rows[:150], lang))
-    odd = [None, "", "12 .. 3", "Тест " * 200]
+    odd = [None, "", "½ ² Ⅷ 3", "Тест " * 200]
     got = language.identify(documents(spark, rows[150:] + odd), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in got[:90]] == lang[150:] and all(r["accepted"] for r in got[:90])
     assert [(r["lang_pred"], r["score"]) for r in got[90:93]] == [("und", 0.0)] * 3
@@ -280,7 +280,7 @@ def test_toxicity_of_held_out_texts(spark):
     toxic = [int(i % 4 == 0) for i in range(400)]
     rows = [" ".join(made_up_letters(rng, 40) + (["you", rng.choice(["blorg", "snarf"])] if t else ["you"])) for t in toxic]
     labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic) if i < 300] + [(300, None)], "doc_id long, toxic int")
-    docs = documents(spark, rows + [None, ""])
+    docs = documents(spark, rows + [None, ""]).withColumn("toxic", F.lit("x")).withColumn("label_id", F.lit(1))
     got = toxicity.score(docs, toxicity.train(docs, labels)).orderBy("doc_id").collect()
     assert sum(r["predicted"] == t for r, t in zip(got[300:400], toxic[300:])) >= 97
     assert all(0 <= r["score"] <= 1 for r in got) and got[400]["predicted"] == 0
