@@ -82,7 +82,8 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A run is any number of consecutive lines with ``min_words`` words or more together; lines are
     compared without outer spaces, and lines without words do not count. Of equal runs the one in the
-    document with the smallest id, nearest its top, stays. Lines without words go too where nothing
+    document with the smallest id, nearest its top, stays; a run that overlaps its own copy, like ten equal
+    lines, keeps only the lines before the copy. Lines without words go too where nothing
     else is left between deleted runs, or between one and an end of the text; so a document whose lines
     were all copies is left with an empty text. Null and empty texts and rows without an id pass unchanged. Rows that
     repeat an id must be copies; they count as one document and each come back.
@@ -92,7 +93,8 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = repeated_runs(texts, min_words, folder).toDF("run_id", "run_lines")
     # The row travels as one column, so its own column names cannot clash with the ones added here.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    edited = rows.join(runs, F.col(f"row.`{id_col}`") == F.col("run_id"), "left")
+    # The runs grow with the documents, so both sides are shuffled at every size.
+    edited = rows.join(runs.hint("merge"), F.col(f"row.`{id_col}`") == F.col("run_id"), "left")
     text = F.col(f"row.`{text_col}`")
     new = F.when(F.col("run_lines").isNull(), text).otherwise(without_lines(text, F.col("run_lines")))
     return edited.select(*((new if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
