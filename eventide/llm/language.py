@@ -9,7 +9,6 @@ against the training texts around the same centroid.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +25,15 @@ SLOTS = 1 << 12
 CENTROIDS = 4
 SAMPLE = 1500
 TEXT_BYTES = 1 << 20
+TEXTS = 256  # each has SLOTS numbers while it is compared
 LONG_TEXT = 500  # trigrams
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # For every code point of the basic plane: itself for letters, a space for all else.
 _LETTERS = np.array([c if chr(c).isalpha() else 32 for c in range(1 << 16)], np.uint32)
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return any(map(str.isalpha, text or ""))
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -144,7 +143,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS,
 def _predictor(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop in runs(batch.column(1), TEXT_BYTES):
+            for row, stop in runs(batch.column(1), TEXT_BYTES, TEXTS):
                 names, score, accepted = model.value.predict(batch.column(1).slice(row, stop - row).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, stop - row), pa.array(names), pa.array(score),
                                                   pa.array(accepted)], ["id", "lang_pred", "score", "accepted"])

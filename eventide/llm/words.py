@@ -76,12 +76,13 @@ class Words:
         return inside
 
 
-def runs(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """Cuts a column of texts into runs of whole rows ``[row, stop)`` of about ``size`` bytes."""
+def runs(texts: pa.Array, size: int, rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Cuts a column of texts into runs of whole rows ``[row, stop)`` of about ``size`` bytes, and ``rows`` rows at most."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + size, "right")))
+        stop = min(stop, row + rows) if rows else stop
         yield row, stop
         row = stop
 
