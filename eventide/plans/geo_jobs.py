@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import geo
 from eventide.functions.sql import register_geo_functions
-from eventide.operators import rows
+from eventide.operators import nearest, rows
 from eventide.session import ship_package
 from eventide.sources.tables import load
 
@@ -47,6 +47,34 @@ SELECT epoch_ms((ts_ms // 3600000) * 3600000) AS hour_start, {_CELL.format(lon='
 FROM car_positions WHERE {_INSIDE.format(lon='lon', lat='lat')} GROUP BY ALL
 """
 
+BUSY_PICKUP_ZONES_SQL = f"""
+WITH RECURSIVE cells AS (
+  SELECT {_CELL.format(lon='lon1', lat='lat1')} AS cell, count(DISTINCT trip_id)::BIGINT AS n
+  FROM trips WHERE {_INSIDE.format(lon='lon1', lat='lat1')} GROUP BY 1),
+busy AS (SELECT * FROM cells WHERE n * (SELECT count(*) FROM cells) >= 2 * (SELECT sum(n) FROM cells)),
+touching AS (SELECT a.cell AS a, b.cell AS b FROM busy a JOIN busy b
+             ON abs(a.cell % 250 - b.cell % 250) <= 1 AND abs(a.cell // 250 - b.cell // 250) <= 1),
+linked(a, b) AS (SELECT a, b FROM touching UNION SELECT l.a, t.b FROM linked l JOIN touching t ON l.b = t.a),
+zones AS (SELECT a AS cell, min(b) AS zone FROM linked GROUP BY a)
+SELECT zone, count(*)::BIGINT AS cells, sum(n)::BIGINT AS pickups, arg_max(cell, n * 1000000 - cell) AS top_cell
+FROM zones JOIN busy USING (cell) GROUP BY zone
+"""
+
+NEAREST_CAR_AT_PICKUP_SQL = f"""
+WITH starts AS (SELECT DISTINCT trip_id, pickup_ts, lon1, lat1 FROM trips WHERE {_INSIDE.format(lon='lon1', lat='lat1')}),
+fixes AS (SELECT DISTINCT * FROM car_positions WHERE car_id IS NOT NULL AND {_INSIDE.format(lon='lon', lat='lat')}),
+near AS (
+  SELECT trip_id, car_id, arg_max(struct_pack(p := point_id, lon := lon, lat := lat), ts_ms::HUGEINT * 1000000000000 + point_id) AS f,
+         any_value(lon1) AS lon1, any_value(lat1) AS lat1
+  FROM starts JOIN fixes ON ts_ms * 1000 BETWEEN epoch_us(pickup_ts) - 300000000 AND epoch_us(pickup_ts) GROUP BY trip_id, car_id),
+measured AS (
+  SELECT trip_id, car_id, f.p AS point_id, (f.lat - lat1)::DOUBLE AS a, (f.lon - lon1)::DOUBLE * cos(radians(lat1::DOUBLE)) AS b FROM near),
+best AS (SELECT *, 110.25::DOUBLE * sqrt(a * a + b * b) AS km,
+                row_number() OVER (PARTITION BY trip_id ORDER BY 110.25::DOUBLE * sqrt(a * a + b * b), car_id) AS place FROM measured)
+SELECT s.trip_id, car_id AS near_car_id, point_id, km AS distance_km
+FROM starts s LEFT JOIN best b ON b.trip_id = s.trip_id AND place = 1
+"""
+
 TRIP_DISTANCE_KM_SQL = """
 SELECT trip_id,
   CASE WHEN ok THEN 110.25::DOUBLE * sqrt(a * a + (d * cos(lat2::DOUBLE)) * (d * cos(lat2::DOUBLE))) END AS distance_km,
@@ -285,3 +313,28 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
     cells = cell_paths(t, True).select("trip_id", F.explode("cells").alias("cell"))
     return (cells.join(speeds, "trip_id").groupBy("cell")
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_speed").alias("avg_speed")))
+
+
+def trip_starts(spark: SparkSession, root: str) -> DataFrame:
+    """The start of every distinct trip that begins inside New York: trip_id, pickup_ts, lon and lat."""
+    started = trips(spark, root).where(geo.inside("lon1", "lat1"))
+    return started.select("trip_id", "pickup_ts", F.col("lon1").alias("lon"), F.col("lat1").alias("lat")).dropDuplicates(["trip_id"])
+
+
+def busy_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zones of touching grid cells that each have at least twice the average number of trip starts."""
+    counted = trip_starts(spark, root).groupBy(geo.cell("lon", "lat").alias("cell")).agg(F.count("*").alias("n"))
+    least = counted.select(F.expr("(2 * sum(n) + count(*) - 1) div count(*)").alias("least")).scalar()
+    busy = counted.withColumn("least", least).where("n >= least")
+    return nearest.joined_zones(busy).groupBy("zone").agg(
+        F.count("*").alias("cells"), F.sum("n").alias("pickups"), F.min_by("cell", F.struct(-F.col("n"), "cell")).alias("top_cell"))
+
+
+def nearest_car_at_pickup(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    """For every trip that starts in New York, the car nearest to the start by the latest fixes before it."""
+    starts = trip_starts(spark, root)
+    fixes = positions(spark, root).where(F.col("car_id").isNotNull() & geo.inside("lon", "lat"))
+    places = starts.select(F.col("trip_id").alias("id"), F.unix_micros("pickup_ts").alias("at_us"), "lon", "lat")
+    found = nearest.nearest_fix(places, fixes, 60_000 * minutes)
+    return starts.join(found, F.col("trip_id") == F.col("id"), "left").select(
+        "trip_id", F.col("car_id").alias("near_car_id"), "point_id", "distance_km")

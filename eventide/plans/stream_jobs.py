@@ -20,8 +20,6 @@ from eventide.streaming.runner import (BatchTable, RunningCountTable, RunningMax
                                        run_available)
 
 READING_COLS = ["reading_id", "car_id", "speed", "distance", "ts_ms", "gateway"]
-TWO_TIER_SCHEMA = ("order_id bigint, tier string, product_name string, price int, customer_name string, "
-                   "order_ts timestamp, actual_price double")
 WORD_COUNT_SCHEMA = "word string, count bigint"
 LEADER_TABLE_SCHEMA = "product_name string, order_id bigint, price int, customer_name string, order_ts timestamp"
 
@@ -125,7 +123,7 @@ def two_tier_order_pricing(spark: SparkSession, root: str) -> DataFrame:
                                  stream.stream_table(spark, root, "vip_orders"))
     sink = BatchTable(f"{base}/out", ["order_id", "tier", "product_name", "price", "actual_price", "customer_name"])
     run_available(priced, sink, f"{base}/checkpoint")
-    return sink.read(spark, TWO_TIER_SCHEMA)
+    return sink.read(spark, order_jobs.TWO_TIER_SCHEMA)
 
 
 def _top_speed(spark: SparkSession, root: str, horizon: int, job: str) -> DataFrame:

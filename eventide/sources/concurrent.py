@@ -4,7 +4,8 @@ Every task hands its records to at most ``threads`` concurrent receiver calls, w
 ``capacity`` records waiting; when both are used up, reading the partition blocks (back-pressure).
 A task returns only after every accepted record has been delivered, so a stream's micro-batch
 commits only after its deliveries finish. A receiver exception fails the task, and Spark retries
-it; retried records may arrive twice (at-least-once), none is lost. Nulls are never passed on.
+it; retried records may arrive twice (at-least-once), none is lost. Null values are never passed on;
+whole records always are, with their null fields.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import json
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import open_new_file, ship_package
 
@@ -103,6 +106,36 @@ def write_stream_concurrent(column: str, receiver_factory: Callable[[], Callable
     return sink
 
 
+def write_records(df: DataFrame, receiver_factory: Callable[[], Callable[[dict], None]], threads: int = DEFAULT_THREADS,
+                  capacity: int = DEFAULT_CAPACITY) -> int:
+    """Delivers every row as a whole record to a receiver made once per task; returns how many.
+
+    A record is a dict of the row's columns in their types. Times carry their zone and microseconds, and
+    null fields are None.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        receiver = receiver_factory()
+        try:
+            records = (record for batch in batches for record in batch.to_pylist())
+            yield pa.RecordBatch.from_pydict({"delivered": [deliver_all(records, receiver, threads, capacity)]})
+        finally:
+            close = getattr(receiver, "close", None)
+            if close is not None:
+                close()
+
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, "delivered long").agg(F.sum("delivered")).first()[0] or 0
+
+
+def write_stream_records(receiver_factory: Callable[[], Callable[[dict], None]], threads: int = DEFAULT_THREADS,
+                         capacity: int = DEFAULT_CAPACITY):
+    """A ``foreachBatch`` sink for ``write_records``: a batch commits only after all its records are delivered."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_records(batch, receiver_factory, threads, capacity)
+
+    return sink
+
+
 class FolderReceiver:
     """A slow receiver that records each value it gets as a JSON line in a folder.
 
@@ -115,10 +148,11 @@ class FolderReceiver:
         self.lock = threading.Lock()
         self.handle = open_new_file(folder, f"received-{uuid.uuid4().hex}.jsonl")
 
-    def __call__(self, value: str) -> None:
+    def __call__(self, value: str | dict) -> None:
         if self.delay:
             time.sleep(self.delay)
-        line = json.dumps({"value": value}, ensure_ascii=False)
+        record = value if isinstance(value, dict) else {"value": value}
+        line = json.dumps(record, ensure_ascii=False, default=lambda time: time.isoformat())
         with self.lock:
             self.handle.write(line + "\n")
 
@@ -134,13 +168,14 @@ def folder_receiver(folder: str, delay_ms: float = 0.0) -> Callable[[], FolderRe
     return make
 
 
-def read_received(spark: SparkSession, folder: str) -> DataFrame:
-    """What a ``FolderReceiver`` folder holds: one row per received value.
+def read_received(spark: SparkSession, folder: str, schema: str = "value string") -> DataFrame:
+    """What a ``FolderReceiver`` folder holds: one row per received value, or record with the columns ``schema``.
 
     A line that a killed task left half written is no delivery and is dropped.
     """
     from eventide.streaming.runner import list_names
 
     if not any(n.endswith(".jsonl") for n in list_names(spark, folder)):
-        return spark.createDataFrame([], "value string")
-    return spark.read.schema("value string").option("mode", "DROPMALFORMED").json(folder).where("value IS NOT NULL")
+        return spark.createDataFrame([], schema)
+    found = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(folder)
+    return found.where("value IS NOT NULL") if found.columns == ["value"] else found

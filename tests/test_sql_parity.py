@@ -48,6 +48,8 @@ CASES = [
     (geo_jobs.top_traffic_cells, geo_jobs.TOP_TRAFFIC_CELLS_SQL),
     (geo_jobs.trip_endpoints, geo_jobs.TRIP_ENDPOINTS_SQL),
     (geo_jobs.cell_speed_map, geo_jobs.CELL_SPEED_MAP_SQL),
+    (geo_jobs.busy_pickup_zones, geo_jobs.BUSY_PICKUP_ZONES_SQL),
+    (geo_jobs.nearest_car_at_pickup, geo_jobs.NEAREST_CAR_AT_PICKUP_SQL),
 ]
 
 
