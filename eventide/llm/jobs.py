@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,13 @@ def token_file_contents(spark: SparkSession, root: str, tokenizer: str = "word_b
     return read_token_files(spark, files)
 
 
-def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
-    """Every document with its personal data replaced by keyed pseudonyms of the same format."""
-    return pseudonymize(table(spark, root, "documents"), key)
+def pseudonymized_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms of the same format.
+
+    The secret key is ``key`` or the variable PSEUDONYM_KEY. Without either, each run draws a key of its own,
+    so its pseudonyms link values within the run only and nobody can undo them.
+    """
+    return pseudonymize(table(spark, root, "documents"), key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

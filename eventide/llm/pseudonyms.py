@@ -1,6 +1,6 @@
 """Personal data in texts, replaced by keyed pseudonyms of the same format, in plain column functions.
 
-Card numbers, phone numbers, social security numbers, IP addresses, dates and the local parts of mail
+Card numbers, North American and international (``+``) phone numbers, social security numbers, IP addresses, dates and the local parts of mail
 addresses are found by one pattern and validated. A valid value is permuted within its own format by
 a Feistel network: the value is split into two halves, and in each round one half is shifted by a
 keyed digest of the other. So equal values get equal pseudonyms in every document, different values
@@ -20,17 +20,20 @@ ROUNDS = 8
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+DOTTED_DATE = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
+SLASHED_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 SECURITY_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<!\d)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+ABROAD = r"(?<![\d+])\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-OTHERS = "|".join((MAIL, ADDRESS, DATE, SECURITY_NUMBER, PHONE))
+OTHERS = "|".join((MAIL, ADDRESS, DATE, DOTTED_DATE, SLASHED_DATE, SECURITY_NUMBER, PHONE, ABROAD))
 # Where a card number can be, alone or next to other numbers.
 NUMBERS = r"\d[\d -]{12,}+"
 # The first digits of cards by their number of digits, the most usual first. Their groups have three digits or more.
 CARD_KINDS = {16: "[456]|35|2[2-7]", 15: "3[47]", 14: "3[0689]", 19: "[46]", 18: "6", 17: "6", 13: "4"}
 KNOWN_CARDS = [rf"(?<!\d)(?={first})(?=\d{{3}})(?=(\d(?:(?:[ -](?=\d{{3}}))?\d){{{n - 1}}})(?!\d))" for n, first in CARD_KINDS.items()]
-# Every run of four years between these days has 1,461 days, so days split into two exact halves.
-FIRST_DAY, DAYS, BLOCK_DAYS = "1900-03-01", 73_050, 1_461
+# Every four years from 1901 to 2096 have 1,461 days, so days split into two exact halves.
+FIRST_DAY, DAYS, BLOCK_DAYS = "1901-01-01", 71_589, 1_461
 
 
 def _draw(key: str, turn: Column, half: Column) -> Column:
@@ -138,12 +141,34 @@ def _security_number(text: Column, key: str) -> Column:
     return F.when(valid, _then(pair, back)).otherwise(text)
 
 
-def _date(text: Column, key: str) -> Column:
-    start = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_date(text, "yyyy-MM-dd"), start)
-    pair = lambda d: permuted(F.floor(d / BLOCK_DAYS), d % BLOCK_DAYS, DAYS // BLOCK_DAYS, BLOCK_DAYS, key)
-    back = lambda p: F.date_add(start, (p["l"] * BLOCK_DAYS + p["r"]).cast("int")).cast("string")
-    return _then(day, lambda d: F.when((d >= 0) & (d < DAYS), _then(pair(d), back)).otherwise(text))
+def _moved(day: Column, key: str) -> Column:
+    """A date permuted among those from 1901 to 2096; any other among the days of its year."""
+    start, year = F.lit(FIRST_DAY).cast("date"), F.trunc(day, "year")
+    at = lambda first, pair, size: F.date_add(first, (pair["l"] * size + pair["r"]).cast("int"))
+    since, of_year = F.datediff(day, start), F.datediff(day, year)
+    leap = F.datediff(F.add_months(year, 12), year) == 366
+    parts, size = F.when(leap, 6).otherwise(5), F.when(leap, 61).otherwise(73)
+    return F.when((since >= 0) & (since < DAYS), _then(permuted(
+        F.floor(since / BLOCK_DAYS), since % BLOCK_DAYS, DAYS // BLOCK_DAYS, BLOCK_DAYS, key), lambda p: at(start, p, BLOCK_DAYS))).otherwise(
+        _then(permuted(F.floor(of_year / size), of_year % size, parts, size, key), lambda p: at(year, p, size)))
+
+
+def _date(text: Column, form: str, key: str) -> Column:
+    return _then(F.try_to_date(text, form), lambda day: F.coalesce(F.date_format(_moved(day, key), form), text))
+
+
+def _slashed_date(text: Column, key: str) -> Column:
+    """The month is first where it can be. A day above 12 in front stays above 12, so that it still is the day."""
+    def late(day: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(60)), _moved(day, key), lambda d, _: F.when(F.day(d) > 12, d).otherwise(_moved(d, key)))
+
+    day_first = _then(F.try_to_date(text, "dd/MM/yyyy"), lambda day: F.coalesce(F.date_format(late(day), "dd/MM/yyyy"), text))
+    return F.when(F.substring(text, 1, 2) > "12", day_first).otherwise(_date(text, "MM/dd/yyyy", key))
+
+
+def _abroad(text: Column, key: str) -> Column:
+    """The first three digits, which hold the country's code, stay."""
+    return _then(_digits(text), lambda d: _refilled(text, _halves(F.substring(d, F.lit(4), F.length(d) - 3), key)))
 
 
 def _mail(text: Column, key: str) -> Column:
@@ -171,8 +196,9 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that is not valid in its format comes back as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), _mail(value, key)).when(whole(ADDRESS), _address(value, key))
-            .when(whole(DATE), _date(value, key)).when(whole(SECURITY_NUMBER), _security_number(value, key))
-            .when(whole(PHONE), _phone(value, key)).otherwise(_card(value, key)))
+            .when(whole(DATE), _date(value, "yyyy-MM-dd", key)).when(whole(DOTTED_DATE), _date(value, "dd.MM.yyyy", key))
+            .when(whole(SLASHED_DATE), _slashed_date(value, key)).when(whole(SECURITY_NUMBER), _security_number(value, key))
+            .when(whole(PHONE), _phone(value, key)).when(F.startswith(value, F.lit("+")), _abroad(value, key)).otherwise(_card(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

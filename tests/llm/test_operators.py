@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on rows made here."""
 
+import datetime
 import os
 import random
 import re
@@ -195,6 +196,22 @@ def test_pseudonyms_of_cards_next_to_other_numbers(spark):
         assert row["text"].startswith(new_spaced + " ") and other not in row["text"]
 
 
+def test_pseudonyms_of_european_dates_and_numbers(spark):
+    # All dates and numbers here are made up for the test.
+    formats = {"%Y-%m-%d": [], "%d.%m.%Y": [], "%m/%d/%Y": [], "%d/%m/%Y": []}
+    days = [datetime.date(1600, 2, 1) + datetime.timedelta(days=97 * i) for i in range(2200)]
+    values = [(form, day.strftime(form)) for form in formats for day in days if form != "%d/%m/%Y" or day.day > 12]
+    rows = pseudonymize(spark.createDataFrame([(i, v) for i, (_, v) in enumerate(values)], "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    for (form, old), row in zip(values, rows, strict=True):
+        formats[form].append(datetime.datetime.strptime(row["text"], form))
+    new = [r["text"] for r in rows]
+    assert len(set(new)) == len(set(v for _, v in values)) and sum(a == v for a, (_, v) in zip(new, values)) < 40
+    text = "+49 30 1234567, +33 1 42 68 53 00, +44 (0)20 7946 0958, 31.02.1999, 31/31/1999, 3+4 12345"
+    changed = pseudonymize(documents(spark, [text]), "k").first()
+    assert re.sub(r"\d", "0", changed["text"]) == re.sub(r"\d", "0", text) and changed["n_replaced"] == 3
+    assert changed["text"].startswith("+49 3") and changed["text"].endswith("31.02.1999, 31/31/1999, 3+4 12345")
+
+
 def test_pseudonyms_never_collide(spark):
     rows = [(i, f"{i // 65536 + 1}.7.{i // 256 % 256}.{i % 256}") for i in range(0, 200_000, 97)]
     found = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k")
