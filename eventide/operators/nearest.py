@@ -81,7 +81,7 @@ def _zones(columns: int):
                 if other in parent:
                     low, high = sorted((top(cell), top(other)))
                     parent[high] = low
-        return cells.assign(zone=[top(cell) for cell in cells["cell"]])
+        return cells[["cell", "n"]].assign(zone=[top(cell) for cell in cells["cell"]])
     return join
 
 
@@ -92,4 +92,4 @@ def joined_zones(busy: DataFrame, grid: geo.Grid = geo.NYC) -> DataFrame:
     however many rows were counted, so one task joins them.
     """
     ship_package(busy.sparkSession)
-    return busy.select("cell", "n").groupBy(F.lit(0)).applyInPandas(_zones(grid.columns), "cell int, n long, zone int")
+    return busy.select("cell", "n", F.lit("all").alias("grid")).groupBy("grid").applyInPandas(_zones(grid.columns), "cell int, n long, zone int")
