@@ -98,7 +98,8 @@ def open_new_file(folder: str, name: str):
     if local is not None:
         os.makedirs(local, exist_ok=True)
         return open(os.path.join(local, name), "w", encoding="utf-8")
-    filesystem, root = pafs.FileSystem.from_uri(folder)
+    # Spark writes to S3 by s3a:// paths, PyArrow by s3:// ones.
+    filesystem, root = pafs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
     filesystem.create_dir(root, recursive=True)
     return io.TextIOWrapper(filesystem.open_output_stream(f"{root.rstrip('/')}/{name}"), encoding="utf-8")
 
