@@ -12,11 +12,12 @@ from eventide.plans import live_jobs, order_jobs
 from eventide.sources import concurrent
 from eventide.sources.stream import read_stream
 from eventide.sources.tables import load
+from eventide.streaming.ordered import OrderedFeed
 from eventide.streaming.runner import BatchTable, run_available
 from eventide.streaming.timers import process_with_timers, timer_state
 from tests.conftest import assert_same
 
-ORDER = {"regular_orders": "order_id", "vip_orders": "order_id", "car_readings": "reading_id"}
+ORDER = {"regular_orders": "order_id", "vip_orders": "order_id", "car_readings": "reading_id", "car_positions": "point_id"}
 
 
 def in_parts(spark, root, folder, tables, parts):
@@ -35,6 +36,8 @@ CASES = [
     (live_jobs.order_follow_ups, live_jobs.ORDER_FOLLOW_UPS_SQL, ["regular_orders"]),
     (live_jobs.rolling_customer_spend, live_jobs.ROLLING_CUSTOMER_SPEND_SQL, ["regular_orders"]),
     (live_jobs.priced_order_delivery, order_jobs.TWO_TIER_ORDER_PRICING_SQL, ["regular_orders", "vip_orders"]),
+    (live_jobs.ordered_reading_feed, live_jobs.ORDERED_READING_FEED_SQL, ["car_readings"]),
+    (live_jobs.live_car_board, live_jobs.LIVE_CAR_BOARD_SQL, ["car_readings", "car_positions"]),
 ]
 
 
@@ -65,6 +68,24 @@ def test_gateway_watermarks_never_fall(spark, odd, tmp_path):
         assert now >= before and now[1] >= before[1] and (r["combined_ms"] is None or r["combined_ms"] <= r["watermark_ms"])
 
 
+def test_places_in_the_feed_are_final(spark, odd, tmp_path):
+    """What a micro-batch has released stays as it is, also if the micro-batch runs again."""
+    readings = load(spark, odd, "car_readings")
+    cut = readings.agg(F.percentile_approx("reading_id", [0.3, 0.6])).first()[0]
+    feed = OrderedFeed(str(tmp_path), "ts_ms", "reading_id", 10_000, bucket_width=700)
+    parts = [readings.where(F.col("reading_id") <= cut[0]), readings.where(F.col("reading_id").between(cut[0] + 1, cut[1])),
+             readings.where(F.col("reading_id") > cut[1])]
+    before = set()
+    for number, part in enumerate([*parts, parts[-1]]):
+        feed(part, min(number, 2))
+        now = {(r["position"], r["reading_id"]) for r in feed.read_feed(spark, live_jobs.READING_SCHEMA).collect()}
+        assert before <= now and sorted(p for p, _ in now) == list(range(1, len(now) + 1))
+        assert (len(now) > len(before)) == (number < 3)
+        before = now
+    waiting = feed.read_waiting(spark, live_jobs.READING_SCHEMA).count()
+    assert waiting and len(before) + waiting + feed.read_late(spark, live_jobs.READING_SCHEMA).count() == readings.count()
+
+
 class BreaksOnce(concurrent.FolderReceiver):
     """Fails at one order, the first time only."""
 
