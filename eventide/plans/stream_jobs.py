@@ -1,8 +1,9 @@
 """Stream jobs: the tables read as file streams, run over all available input, results read back.
 
-Every job gets a fresh folder under the work folder (``spark.checkpoint.dir``) for its checkpoint,
-its input replay files when it needs several micro-batches, and its sink. The returned DataFrame
-reads back what the sink wrote.
+Every job gets a fresh folder under the work folder (``spark.checkpoint.dir``) for its checkpoint and
+its sink. The returned DataFrame reads back what the sink wrote. Jobs that take ``folder`` go on from
+their checkpoint when given the same one again, with the files that are new since; ``max_files`` bounds
+the files of a micro-batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from eventide.operators import keyed, rows, text, timeops
 from eventide.plans import order_jobs
 from eventide.session import run_dir
 from eventide.sources import concurrent, stream
-from eventide.sources.tables import SCHEMAS, load
 from eventide.streaming import stateful
 from eventide.streaming.runner import (BatchTable, RunningCountTable, RunningMaxByTable, VersionedTable,
                                        run_available)
@@ -24,11 +24,6 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 LEADER_TABLE_SCHEMA = "product_name string, order_id bigint, price int, customer_name string, order_ts timestamp"
 
 
-def _replay_stream(spark: SparkSession, replay: stream.Replay, name: str) -> DataFrame:
-    """The replayed table ``name`` as a file stream, one whole range per micro-batch."""
-    return stream.read_stream(spark, replay.pattern, SCHEMAS[name], max_files=replay.per_trigger)
-
-
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running count of every word after each of its occurrences, on a stream of text lines.
 
@@ -65,54 +60,36 @@ def sql_stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, WORD_COUNT_SCHEMA)
 
 
-def restartable_word_count(spark: SparkSession, root: str, files: int = 4, stop_after: int = 2) -> DataFrame:
-    """Word count over several input files, stopped and restarted from its checkpoint.
-
-    The first file is counted and the query ends; the other files arrive, the query starts again,
-    is stopped after ``stop_after`` batches (possibly while one is running) and is resumed.
+def restartable_word_count(spark: SparkSession, root: str, stop_after: int = 2, max_files: int | None = None,
+                           folder: str | None = None) -> DataFrame:
+    """Word count that is stopped after ``stop_after`` micro-batches and started again from its checkpoint.
 
-    The counts are checkpointed keyed state; the sink writes one table version per batch, so a
-    batch replayed after the restart rewrites its own version instead of counting twice.
+    The stop may come while a micro-batch is running. The counts are checkpointed keyed state; the sink
+    writes one table version per batch, so a batch replayed after the restart rewrites its own version
+    instead of counting twice.
     """
-    base = run_dir(spark, "restartable-word-count")
-    replay = stream.Replay(load(spark, root, "text_lines"), f"{base}/input", files, ["line_id"])
-    replay.write(0, 1)
+    base = folder or run_dir(spark, "restartable-word-count")
     sink = VersionedTable(f"{base}/table", _word_count_merge)
-
-    def counts():
-        lines = _replay_stream(spark, replay, "text_lines")
-        tokens = lines.select(F.explode(text.token_array("line")).alias("word"))
-        return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-    run_available(counts(), sink, f"{base}/checkpoint", "update")
-    replay.write(1)
-    run_available(counts(), sink, f"{base}/checkpoint", "update", stop_after_batches=stop_after)
-    run_available(counts(), sink, f"{base}/checkpoint", "update")
+    for stop in (stop_after, None):
+        tokens = stream.stream_table(spark, root, "text_lines", max_files).select(F.explode(text.token_array("line")).alias("word"))
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        run_available(counts, sink, f"{base}/checkpoint", "update", stop_after_batches=stop)
     return sink.read(spark, WORD_COUNT_SCHEMA)
 
 
-def product_price_leader(spark: SparkSession, root: str) -> DataFrame:
+def product_price_leader(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """For every order of the regular stream, its product's highest-priced order so far.
 
-    Leaders carry across micro-batches through a versioned leader table (``RunningMaxByTable``),
-    and within a batch the running max-by is bucketed, so the product holding an eighth of all
-    orders is spread over many tasks. The stream consumes the first half of the orders and stops;
-    the second half arrives and the stream resumes from its checkpoint. One text line per row.
+    Leaders carry across micro-batches and restarts through a versioned leader table
+    (``RunningMaxByTable``), and within a batch the running max-by is bucketed, so the product holding an
+    eighth of all orders is spread over many tasks. One text line per row.
     """
-    base = run_dir(spark, "product-price-leader")
+    base = folder or run_dir(spark, "product-price-leader")
     line_cols = ["order_id", "product_name", "leader_order_id", "leader_price", "leader_customer_name"]
     sink = RunningMaxByTable(base, "product_name", "price", "order_id", ["price", "customer_name"],
                              "leader_", line_cols)
-
-    def orders():
-        src = _replay_stream(spark, replay, "regular_orders")
-        return src.select("order_id", "product_name", "price", "customer_name")
-
-    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 2, ["order_id"])
-    replay.write(0, 1)
-    run_available(orders(), sink, f"{base}/checkpoint")
-    replay.write(1)
-    run_available(orders(), sink, f"{base}/checkpoint")
+    orders = stream.stream_table(spark, root, "regular_orders", max_files)
+    run_available(orders.select("order_id", "product_name", "price", "customer_name"), sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.LEADER_SCHEMA)
 
 
@@ -126,56 +103,37 @@ def two_tier_order_pricing(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, order_jobs.TWO_TIER_SCHEMA)
 
 
-def _top_speed(spark: SparkSession, root: str, horizon: int, job: str) -> DataFrame:
-    base = run_dir(spark, job)
+def _top_speed(spark: SparkSession, root: str, horizon: int, base: str, max_files: int | None) -> DataFrame:
     sink = BatchTable(f"{base}/out", ["car_id", "fire_reading_id", "reading_id", "speed", "distance", "ts_ms"])
-
-    def firings():
-        readings = _replay_stream(spark, replay, "car_readings")
-        return stateful.top_speed(timeops.with_event_time(readings, "ts_ms"), horizon)
-
-    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
-    replay.write(0, 1)
-    run_available(firings(), sink, f"{base}/checkpoint")
-    replay.write(1)
-    run_available(firings(), sink, f"{base}/checkpoint")
+    readings = timeops.with_event_time(stream.stream_table(spark, root, "car_readings", max_files), "ts_ms")
+    run_available(stateful.top_speed(readings, horizon), sink, f"{base}/checkpoint")
     return sink.read(spark, "car_id int, fire_reading_id bigint, reading_id bigint, speed int, distance double, "
                             "ts_ms bigint")
 
 
-def car_top_speed(spark: SparkSession, root: str) -> DataFrame:
+def car_top_speed(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Top speed reported every 50 m with the coded 10 ms eviction horizon.
 
-    The readings arrive as a stream in two parts with a stop in between; each car's buffer and
-    anchor are restored from the checkpoint. One text line per firing.
+    Each car's buffer and anchor are kept across micro-batches and restored from the checkpoint. One
+    text line per firing.
     """
-    return _top_speed(spark, root, 10, "car-top-speed")
+    return _top_speed(spark, root, 10, folder or run_dir(spark, "car-top-speed"), max_files)
 
 
-def car_top_speed_10s(spark: SparkSession, root: str) -> DataFrame:
-    """Top speed reported every 50 m with a ten-second eviction horizon, as a restarted stream."""
-    return _top_speed(spark, root, 10_000, "car-top-speed-10s")
+def car_top_speed_10s(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
+    """Top speed reported every 50 m with a ten-second eviction horizon."""
+    return _top_speed(spark, root, 10_000, folder or run_dir(spark, "car-top-speed-10s"), max_files)
 
 
-def telemetry_stream_ingest(spark: SparkSession, root: str, files: int = 3) -> DataFrame:
-    """Readings appended from a file stream to a Parquet table with event time, stopped and resumed.
+def telemetry_stream_ingest(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
+    """Readings appended from a file stream to a Parquet table, with event time.
 
-    The file sink logs every committed batch in its metadata, so a batch redone after the restart
+    The file sink logs every committed batch in its metadata, so a batch redone after a restart
     is never written twice, and readers see each input row exactly once.
     """
-    base = run_dir(spark, "telemetry-ingest")
-    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", files, ["reading_id"])
-    replay.write(0, 1)
-
-    def ingest():
-        readings = _replay_stream(spark, replay, "car_readings")
-        return timeops.with_event_time(readings, "ts_ms")
-
-    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
-    replay.write(1)
-    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table",
-                  stop_after_batches=1)
-    run_available(ingest(), None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
+    base = folder or run_dir(spark, "telemetry-ingest")
+    readings = timeops.with_event_time(stream.stream_table(spark, root, "car_readings", max_files), "ts_ms")
+    run_available(readings, None, f"{base}/checkpoint", fmt="parquet", path=f"{base}/table")
     return spark.read.parquet(f"{base}/table").select(*READING_COLS, "event_ts")
 
 
@@ -203,47 +161,29 @@ def _leader_merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return keyed.keyed_max_by(both, "product_name", "price", "order_id", ["price", "customer_name", "order_ts"])
 
 
-def latest_leader_upsert(spark: SparkSession, root: str) -> DataFrame:
+def latest_leader_upsert(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """A table of each product's highest-priced order, upserted from the order stream per batch."""
-    base = run_dir(spark, "leader-upsert")
+    base = folder or run_dir(spark, "leader-upsert")
     sink = VersionedTable(f"{base}/table", _leader_merge)
-
-    def orders():
-        return _replay_stream(spark, replay, "regular_orders")
-
-    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 3, ["order_id"])
-    replay.write(0, 1)
-    run_available(orders(), sink, f"{base}/checkpoint")
-    replay.write(1)
-    run_available(orders(), sink, f"{base}/checkpoint")
+    run_available(stream.stream_table(spark, root, "regular_orders", max_files), sink, f"{base}/checkpoint")
     return sink.read(spark, LEADER_TABLE_SCHEMA)
 
 
 def checkpointed_sink_delivery(spark: SparkSession, root: str, threads: int = concurrent.DEFAULT_THREADS,
-                               capacity: int = concurrent.DEFAULT_CAPACITY) -> DataFrame:
+                               capacity: int = concurrent.DEFAULT_CAPACITY, max_files: int | None = None,
+                               folder: str | None = None) -> DataFrame:
     """Streaming concurrent delivery; a batch commits only after its records are delivered.
 
-    The first third of the outbox is delivered and the stream stops; the rest arrives, the stream
-    is started again, stopped after a batch (possibly while one runs) and resumed. Returns the
-    distinct values the receiver got.
+    Returns the distinct values the receiver got. After a failure some may have arrived twice, none is lost.
     """
-    base = run_dir(spark, "checkpointed-delivery")
+    base = folder or run_dir(spark, "checkpointed-delivery")
     sink = concurrent.write_stream_concurrent("value", concurrent.folder_receiver(f"{base}/received", 0.2),
                                               threads, capacity)
-
-    def outbox():
-        return _replay_stream(spark, replay, "sink_outbox")
-
-    replay = stream.Replay(load(spark, root, "sink_outbox"), f"{base}/input", 3, ["record_id"])
-    replay.write(0, 1)
-    run_available(outbox(), sink, f"{base}/checkpoint")
-    replay.write(1)
-    run_available(outbox(), sink, f"{base}/checkpoint", stop_after_batches=1)
-    run_available(outbox(), sink, f"{base}/checkpoint")
+    run_available(stream.stream_table(spark, root, "sink_outbox", max_files), sink, f"{base}/checkpoint")
     return concurrent.read_received(spark, f"{base}/received").distinct()
 
 
-def reading_position_join(spark: SparkSession, root: str) -> DataFrame:
+def reading_position_join(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Readings joined to the same car's position fixes within one second, as a stream-stream join.
 
     Both sides carry event-time watermarks of ten minutes, so buffered rows that can no longer
@@ -251,11 +191,11 @@ def reading_position_join(spark: SparkSession, root: str) -> DataFrame:
     """
     from eventide.operators import joins
 
-    base = run_dir(spark, "reading-position-join")
-    r = (stream.stream_table(spark, root, "car_readings").where(F.col("ts_ms").isNotNull())
+    base = folder or run_dir(spark, "reading-position-join")
+    r = (stream.stream_table(spark, root, "car_readings", max_files).where(F.col("ts_ms").isNotNull())
          .select("reading_id", "car_id", F.col("ts_ms").alias("reading_ts_ms"), "speed")
          .withColumn("r_time", F.timestamp_millis("reading_ts_ms")))
-    p = (stream.stream_table(spark, root, "car_positions")
+    p = (stream.stream_table(spark, root, "car_positions", max_files)
          .select("point_id", F.col("car_id").alias("p_car_id"), F.col("ts_ms").alias("point_ts_ms"), "lon", "lat")
          .withColumn("p_time", F.timestamp_millis("point_ts_ms")))
     pairs = joins.interval_join(r, p, "car_id", "p_car_id", "r_time", "p_time", "-1 second", "1 second",
@@ -267,39 +207,26 @@ def reading_position_join(spark: SparkSession, root: str) -> DataFrame:
                             "point_ts_ms bigint, speed int, lon float, lat float")
 
 
-def idle_car_alerts(spark: SparkSession, root: str) -> DataFrame:
+def idle_car_alerts(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Alerts from event-time timers when a car has sent no reading for one minute."""
-    base = run_dir(spark, "idle-car-alerts")
-
-    def alerts():
-        readings = _replay_stream(spark, replay, "car_readings")
-        return stateful.idle_alerts(readings, 60_000, "10 minutes")
-
-    replay = stream.Replay(load(spark, root, "car_readings"), f"{base}/input", 2, ["reading_id"])
-    replay.write()
+    base = folder or run_dir(spark, "idle-car-alerts")
     sink = BatchTable(f"{base}/out")
-    run_available(alerts(), sink, f"{base}/checkpoint")
+    alerts = stateful.idle_alerts(stream.stream_table(spark, root, "car_readings", max_files), 60_000, "10 minutes")
+    run_available(alerts, sink, f"{base}/checkpoint")
     return sink.read(spark, stateful.IDLE_ALERT_SCHEMA)
 
 
-def watermarked_order_counts(spark: SparkSession, root: str) -> DataFrame:
+def watermarked_order_counts(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Orders per ten-minute event-time window; rows behind a one-minute watermark are dropped.
 
     In append mode a window is emitted once the watermark passes its end, so the windows still
     open when the input ends stay in state until later orders arrive.
     """
-    base = run_dir(spark, "watermarked-order-counts")
-
-    def counts():
-        orders = _replay_stream(spark, replay, "regular_orders")
-        w = orders.withWatermark("order_ts", "1 minute").groupBy(F.window("order_ts", "10 minutes").alias("w"))
-        return w.agg(F.count(F.lit(1)).alias("orders")).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders")
-
-    replay = stream.Replay(load(spark, root, "regular_orders"), f"{base}/input", 4, ["order_id"])
-    replay.write()
+    base = folder or run_dir(spark, "watermarked-order-counts")
+    orders = stream.stream_table(spark, root, "regular_orders", max_files)
+    counts = timeops.window_agg(orders.withWatermark("order_ts", "1 minute"), [], "order_ts", "10 minutes", [F.count(F.lit(1)).alias("orders")])
     sink = BatchTable(f"{base}/out")
-    run_available(counts(), sink, f"{base}/checkpoint")
+    run_available(counts, sink, f"{base}/checkpoint")
     return sink.read(spark, "window_start timestamp, window_end timestamp, orders bigint")
 
 

@@ -1,15 +1,14 @@
-"""File streams: read a table folder as an unbounded source, and lay a table out for replay."""
+"""File streams: read a table folder as an unbounded source."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventide.sources.tables import SCHEMAS
 
+MAX_FILES = 1000  # files of a micro-batch where a job names no other bound
+
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet",
                 pattern: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -30,59 +29,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     """The table ``name`` of the folder ``root`` read as a file stream with its declared schema.
 
     The table may be one file or a folder of part files; the path is a pattern (``[t]`` matches just
-    ``t``), because a file stream takes a single file only as a match.
+    ``t``), because a file stream takes a single file only as a match. A micro-batch takes at most
+    ``max_files`` new files, ``MAX_FILES`` by default, the oldest first.
     """
-    return read_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", SCHEMAS[name], max_files=max_files)
-
-
-class Replay:
-    """A table laid out as ``files`` consecutive ranges of ``order``, each range a set of files.
-
-    ``write(start, stop)`` writes ranges ``start`` to ``stop - 1``, each by its own job and in order,
-    so every file of a range is newer than every file of the range before. Each range is spread
-    round-robin over ``per_trigger`` files, written in parallel. A file stream over
-    ``<folder>/part-*`` with ``maxFilesPerTrigger=per_trigger`` then takes exactly one whole range
-    per micro-batch, in order; writing the later ranges after a first run imitates data that
-    arrives while a query is stopped.
-    """
-
-    def __init__(self, df: DataFrame, folder: str, files: int, order: Sequence[str | Column],
-                 per_trigger: int | None = None):
-        cols = [F.col(c) if isinstance(c, str) else c for c in order]
-        self.folder = folder.rstrip("/")
-        self.files = files
-        self.tagged = _range_tag(df, cols, files) if files > 1 else df.withColumn("_range", F.lit(0))
-        self.pattern = f"{self.folder}/part-*"
-        wanted = per_trigger or max(1, df.sparkSession.sparkContext.defaultParallelism)
-        smallest = self.tagged.groupBy("_range").count().agg(F.min("count")).first()[0] or 0
-        # Every range must fill all its files, so that one trigger never reaches into the next range.
-        self.per_trigger = wanted if smallest >= wanted and len(self._ranges()) == files else 1
-
-    def _ranges(self) -> list[int]:
-        return [r[0] for r in self.tagged.select("_range").distinct().collect()]
-
-    def write(self, start: int = 0, stop: int | None = None) -> list[str]:
-        out = []
-        for i in range(start, self.files if stop is None else stop):
-            path = f"{self.folder}/part-{i:05d}"
-            part = self.tagged.where(F.col("_range") == i).drop("_range")
-            part = part.repartition(self.per_trigger) if self.per_trigger > 1 else part.coalesce(1)
-            part.write.mode("overwrite").parquet(path)
-            out.append(path)
-        return out
-
-
-def replay_as_files(df: DataFrame, folder: str, files: int, order: Sequence[str | Column]) -> list[str]:
-    """Writes all ranges of a ``Replay`` at once, one file per range (read with
-    ``maxFilesPerTrigger=1``); returns the sub-folders written."""
-    return Replay(df, folder, files, order, per_trigger=1).write()
-
-
-def _range_tag(df: DataFrame, cols: Sequence[Column], files: int) -> DataFrame:
-    """Tags rows with the index of their ``order`` range, splitting at sampled quantiles."""
-    first = cols[0]
-    bounds = df.select(F.percentile_approx(first, [i / files for i in range(1, files)], 10_000).alias("q")).first()["q"]
-    tag = F.lit(0)
-    for b in bounds:
-        tag = tag + F.when(first > F.lit(b), 1).otherwise(0)
-    return df.withColumn("_range", tag)
+    return read_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", SCHEMAS[name], max_files=max_files or MAX_FILES)

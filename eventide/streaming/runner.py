@@ -69,14 +69,11 @@ class BatchTable:
         self.line_cols = list(line_cols) if line_cols else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{self.folder}/rows/batch={batch_id}")
-            if self.line_cols:
-                format_lines(batch, self.line_cols).write.mode("overwrite").text(
-                    f"{self.folder}/lines/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        part = f"{self.folder}/rows/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(part)
+        if self.line_cols:
+            written = batch.sparkSession.read.schema(batch.schema).parquet(part)
+            format_lines(written, self.line_cols).write.mode("overwrite").text(f"{self.folder}/lines/batch={batch_id}")
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """All rows written so far, without the batch column."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import shutil
 import tempfile
 
 import duckdb
@@ -12,9 +13,12 @@ import pandas as pd
 import pytest
 
 from eventide.session import build_session
+from eventide.sources.tables import load
 
 TABLES = ["car_readings", "car_positions", "trips", "regular_orders", "vip_orders", "text_lines",
           "word_rows", "sink_outbox"]
+ARRIVAL = {"regular_orders": "order_id", "vip_orders": "order_id", "car_readings": "reading_id",
+           "car_positions": "point_id", "text_lines": "line_id", "sink_outbox": "record_id"}
 
 
 def data_root() -> str:
@@ -93,3 +97,26 @@ def assert_same(df, root: str, sql: str):
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
+
+
+def in_parts(df, folder, order, parts):
+    """Writes ``df`` as up to ``parts`` files in the order of ``order``; returns their names, oldest first."""
+    df.repartitionByRange(parts, order).sortWithinPartitions(order).write.parquet(str(folder))
+    names = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    for age, name in enumerate(names):  # a file stream reads the oldest file first
+        os.utime(f"{folder}/{name}", (1_700_000_000 + age, 1_700_000_000 + age))
+    return names
+
+
+def run_with_restart(spark, root, tmp_path, job, tables, **options):
+    """``job`` over half of the files of its tables, then from its checkpoint over all, a file per micro-batch."""
+    names = {}
+    for table in tables:
+        names[table] = in_parts(load(spark, root, table), f"{tmp_path}/all/{table}.parquet", ARRIVAL[table], 4)
+        os.makedirs(f"{tmp_path}/landing/{table}.parquet")
+    for files in (slice(0, 2), slice(2, 4)):
+        for table in tables:
+            for name in names[table][files]:
+                shutil.copy2(f"{tmp_path}/all/{table}.parquet/{name}", f"{tmp_path}/landing/{table}.parquet/{name}")
+        got = job(spark, f"{tmp_path}/landing", max_files=1, folder=f"{tmp_path}/job", **options)
+    return got

@@ -1,36 +1,20 @@
 """Stream jobs with state: equal to SQL on the odd tables, for any size of micro-batch and across restarts."""
 
 import os
-import shutil
 import time
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from eventide.plans import live_jobs, order_jobs
+from eventide.plans import car_jobs, live_jobs, order_jobs, stream_jobs, table_jobs, text_jobs
 from eventide.sources import concurrent
 from eventide.sources.stream import read_stream
 from eventide.sources.tables import load
 from eventide.streaming.ordered import OrderedFeed
 from eventide.streaming.runner import BatchTable, run_available
 from eventide.streaming.timers import process_with_timers, timer_state
-from tests.conftest import assert_same
-
-ORDER = {"regular_orders": "order_id", "vip_orders": "order_id", "car_readings": "reading_id", "car_positions": "point_id"}
-
-
-def in_parts(spark, root, folder, tables, parts):
-    """The tables as folders of ``parts`` files each, in arrival order, with their file names by table."""
-    names = {}
-    for table in tables:
-        target = f"{folder}/{table}.parquet"
-        load(spark, root, table).repartitionByRange(parts, ORDER[table]).sortWithinPartitions(ORDER[table]).write.parquet(target)
-        names[table] = sorted(n for n in os.listdir(target) if n.startswith("part-"))
-        for age, name in enumerate(names[table]):  # a file stream reads the oldest file first
-            os.utime(f"{target}/{name}", (1_700_000_000 + age, 1_700_000_000 + age))
-    return names
-
+from tests.conftest import assert_same, in_parts, run_with_restart
 
 CASES = [
     (live_jobs.order_follow_ups, live_jobs.ORDER_FOLLOW_UPS_SQL, ["regular_orders"]),
@@ -38,25 +22,23 @@ CASES = [
     (live_jobs.priced_order_delivery, order_jobs.TWO_TIER_ORDER_PRICING_SQL, ["regular_orders", "vip_orders"]),
     (live_jobs.ordered_reading_feed, live_jobs.ORDERED_READING_FEED_SQL, ["car_readings"]),
     (live_jobs.live_car_board, live_jobs.LIVE_CAR_BOARD_SQL, ["car_readings", "car_positions"]),
+    (stream_jobs.restartable_word_count, text_jobs.WORD_COUNT_SQL, ["text_lines"]),
+    (stream_jobs.product_price_leader, order_jobs.PRODUCT_PRICE_LEADER_SQL, ["regular_orders"]),
+    (stream_jobs.latest_leader_upsert, order_jobs.PRODUCT_PRICE_MAX_SQL, ["regular_orders"]),
+    (stream_jobs.telemetry_stream_ingest, car_jobs.TELEMETRY_STREAM_INGEST_SQL, ["car_readings"]),
+    (stream_jobs.checkpointed_sink_delivery, table_jobs.CHECKPOINTED_SINK_DELIVERY_SQL, ["sink_outbox"]),
+    (stream_jobs.reading_position_join, car_jobs.READING_POSITION_JOIN_SQL, ["car_readings", "car_positions"]),
 ]
 
 
 @pytest.mark.parametrize(("job", "sql", "tables"), CASES, ids=[c[0].__name__ for c in CASES])
 def test_many_batches_and_a_restart_equal_sql(spark, odd, tmp_path, job, sql, tables):
-    names = in_parts(spark, odd, f"{tmp_path}/all", tables, 4)
-    for table in tables:
-        os.makedirs(f"{tmp_path}/landing/{table}.parquet")
-    for files in (slice(0, 2), slice(2, 4)):
-        for table in tables:
-            for name in names[table][files]:
-                shutil.copy2(f"{tmp_path}/all/{table}.parquet/{name}", f"{tmp_path}/landing/{table}.parquet/{name}")
-        got = job(spark, f"{tmp_path}/landing", max_files=1, folder=f"{tmp_path}/job")
-    assert_same(got, odd, sql)
+    assert_same(run_with_restart(spark, odd, tmp_path, job, tables), odd, sql)
 
 
 def test_gateway_watermarks_never_fall(spark, odd, tmp_path):
     assert_same(live_jobs.gateway_watermark_stream(spark, odd), odd, live_jobs.GATEWAY_WATERMARK_STREAM_SQL)
-    in_parts(spark, odd, str(tmp_path), ["car_readings"], 5)
+    in_parts(load(spark, odd, "car_readings"), f"{tmp_path}/car_readings.parquet", "reading_id", 5)
     reports = live_jobs.gateway_watermark_reports(spark, str(tmp_path), max_files=1)
     last = reports.agg(F.max("report")).first()[0]
     assert last >= 4

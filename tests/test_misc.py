@@ -1,13 +1,16 @@
 """Smaller operators: sketch distinct counts, the keyed processor, CSV inserts and filters."""
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import approx, rows
 from eventide.sources import stream, tables
 from eventide.streaming import stateful
 from eventide.streaming.runner import BatchTable, run_available
-from tests.conftest import duck
+from tests.conftest import duck, in_parts
 
 
 def test_sketch_distinct_counts_are_close(spark, odd):
@@ -32,9 +35,8 @@ def _count_rows(key, chunks, state):
 
 def test_process_keyed_keeps_state_across_batches(spark, odd, tmp_path):
     readings = spark.read.parquet(f"{odd}/car_readings.parquet")
-    replay = stream.Replay(readings, str(tmp_path / "in"), 3, ["reading_id"])
-    replay.write()
-    src = stream.read_stream(spark, replay.pattern, tables.SCHEMAS["car_readings"], max_files=replay.per_trigger)
+    in_parts(readings, tmp_path / "in", "reading_id", 3)
+    src = stream.read_stream(spark, str(tmp_path / "in"), tables.SCHEMAS["car_readings"], max_files=1)
     out = stateful.process_keyed(src.select("car_id", "reading_id"), "car_id", _count_rows,
                                  "car_id int, seen long", "seen long")
     sink = BatchTable(str(tmp_path / "out"))
@@ -63,3 +65,32 @@ def test_command_line_runner(spark, small, tmp_path, capsys):
     assert "word_count" in names and "car_top_speed" in names and "regular" not in names
     run.main(["word_count", small, str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+class Log:
+    """Notes in a folder when it is opened and closed."""
+
+    def __init__(self, folder, partition):
+        self.name = f"{folder}/{partition}"
+        open(f"{self.name}-open", "x").close()
+
+    def close(self):
+        open(f"{self.name}-close", "x").close()
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_every_task_opens_and_closes_one_resource(spark, tmp_path, fails):
+    def double(log, pdf):
+        assert os.path.exists(f"{log.name}-open") and not os.path.exists(f"{log.name}-close")
+        return pdf * 2 if not fails else pdf / "text"
+
+    folder = str(tmp_path)
+    out = rows.map_with_resource(spark.range(0, 30_000, 1, 3), lambda partition: Log(folder, partition), double, Log.close, "id long")
+    if fails:
+        with pytest.raises(Exception):
+            out.collect()
+        names = {n.split("-")[0] for n in os.listdir(folder)}
+        assert names and {n for n in names if os.path.exists(f"{folder}/{n}-close")} == names
+    else:
+        assert sorted(r.id for r in out.collect()) == list(range(0, 60_000, 2))
+        assert sorted(os.listdir(folder)) == [f"{i}-{what}" for i in range(3) for what in ("close", "open")]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.operators import text, triggers
 from eventide.plans import car_jobs, order_jobs, stream_jobs, table_jobs, text_jobs
 from eventide.sources import concurrent
-from tests.conftest import assert_same, duck, rows_of
+from tests.conftest import assert_same, duck, in_parts, rows_of, run_with_restart
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,8 +57,8 @@ def test_top_speed_batch_matches_brute_force(spark, odd, horizon):
         assert tuple(int(x) if isinstance(x, float) and i != 4 else x for i, x in enumerate(a)) == b
 
 
-def test_top_speed_stream_with_restart_equals_batch(spark, odd):
-    stream_out = stream_jobs.car_top_speed_10s(spark, odd).toPandas()
+def test_top_speed_stream_with_restart_equals_batch(spark, odd, tmp_path):
+    stream_out = run_with_restart(spark, odd, tmp_path, stream_jobs.car_top_speed_10s, ["car_readings"]).toPandas()
     batch_out = triggers.top_speed(spark.read.parquet(f"{odd}/car_readings.parquet"), 10_000).toPandas()
     cols = list(batch_out.columns)
     assert rows_of(stream_out, cols) == rows_of(batch_out, cols)
@@ -68,27 +68,14 @@ def test_streaming_word_count_matches_sql(spark, odd):
     assert_same(stream_jobs.streaming_word_count(spark, odd), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
 
 
-@pytest.mark.parametrize("job", [stream_jobs.sql_stream_word_count, stream_jobs.restartable_word_count])
-def test_stream_word_counts_match_sql(spark, odd, job):
-    assert_same(job(spark, odd), odd, text_jobs.WORD_COUNT_SQL)
-
-
-def test_price_leader_stream_matches_sql(spark, odd):
-    assert_same(stream_jobs.product_price_leader(spark, odd), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
-
-
-def test_leader_upsert_matches_table_max(spark, odd):
-    assert_same(stream_jobs.latest_leader_upsert(spark, odd), odd, order_jobs.PRODUCT_PRICE_MAX_SQL)
+def test_stream_word_counts_match_sql(spark, odd):
+    assert_same(stream_jobs.sql_stream_word_count(spark, odd), odd, text_jobs.WORD_COUNT_SQL)
 
 
 def test_two_tier_stream_matches_sql(spark, odd):
     assert_same(stream_jobs.two_tier_order_pricing(spark, odd), odd, order_jobs.TWO_TIER_ORDER_PRICING_SQL)
 
 
-def test_telemetry_ingest_writes_each_row_once(spark, odd):
-    assert_same(stream_jobs.telemetry_stream_ingest(spark, odd), odd, car_jobs.TELEMETRY_STREAM_INGEST_SQL)
-
-
 def test_dedup_keeps_one_row_per_reading(spark, odd):
     assert_same(stream_jobs.dedup_readings_stream(spark, odd), odd, car_jobs.DEDUP_READINGS_STREAM_SQL)
 
@@ -97,10 +84,6 @@ def test_stream_join_matches_sql(spark, odd):
     assert_same(stream_jobs.reading_position_join(spark, odd), odd, car_jobs.READING_POSITION_JOIN_SQL)
 
 
-def test_checkpointed_delivery_loses_nothing(spark, odd):
-    assert_same(stream_jobs.checkpointed_sink_delivery(spark, odd), odd, table_jobs.CHECKPOINTED_SINK_DELIVERY_SQL)
-
-
 def test_concurrent_delivery_delivers_each_value_once(spark, odd):
     assert_same(table_jobs.concurrent_sink_delivery(spark, odd), odd, table_jobs.CONCURRENT_SINK_DELIVERY_SQL)
 
@@ -178,15 +161,22 @@ def test_idle_alerts_are_real_gaps(spark, odd):
     assert all((c, s) in known and (c, e) in known and e - s > 60_000
                for c, s, e in zip(gap_alerts.car_id, gap_alerts.last_seen_ms, gap_alerts.resumed_ms))
     assert (alerts.alert_ms - alerts.last_seen_ms == 60_000).all()
+    # All readings came in one micro-batch, so the gaps are those of the whole table.
+    gaps = duck(odd, f"SELECT car_id, gap_start_ms, gap_end_ms FROM ({car_jobs.CAR_IDLE_GAPS_SQL})")
+    assert rows_of(gap_alerts.set_axis(["car_id", "gap_start_ms", "alert_ms", "gap_end_ms", "source"], axis=1), gaps.columns) == rows_of(gaps, gaps.columns)
 
 
-def test_watermarked_counts_never_exceed_true_counts(spark, odd):
-    got = stream_jobs.watermarked_order_counts(spark, odd).toPandas()
-    want = duck(odd, "SELECT time_bucket(INTERVAL 10 MINUTE, order_ts) AS ws, count(*) AS n FROM regular_orders GROUP BY 1")
-    true = {pd.Timestamp(w).tz_localize(None): n for w, n in zip(want.ws, want.n)}
-    assert len(got)
-    for w, n in zip(got.window_start, got.orders):
-        assert n <= true[pd.Timestamp(w)]
+def test_watermarked_counts(spark, odd, tmp_path):
+    """In one micro-batch no order is late, so every window that has ended holds all its orders."""
+    sql = """SELECT time_bucket(INTERVAL 10 MINUTE, order_ts) AS window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+                    count(*) AS orders FROM regular_orders GROUP BY 1"""
+    ended = "window_end <= (SELECT max(order_ts) - INTERVAL 1 MINUTE FROM regular_orders)"
+    assert_same(stream_jobs.watermarked_order_counts(spark, odd), odd, f"SELECT * FROM ({sql}) WHERE {ended}")
+    got = run_with_restart(spark, odd, tmp_path, stream_jobs.watermarked_order_counts, ["regular_orders"]).toPandas()
+    want = duck(odd, sql)
+    true = {pd.Timestamp(w).tz_localize(None): n for w, n in zip(want.window_start, want.orders)}
+    assert len(got) and not got.window_start.duplicated().any()
+    assert all(n <= true[pd.Timestamp(w)] for w, n in zip(got.window_start, got.orders))
 
 
 def test_ingest_time_is_the_last_column(spark, odd):
@@ -264,13 +254,12 @@ def test_failed_batch_is_delivered_after_restart(spark, tmp_path):
     values = [f"value-{i}" for i in range(300)]
     rows = [(i, None, v) for i, v in enumerate(values)] + [(1000 + i, None, None) for i in range(5)]
     df = spark.createDataFrame(rows, SCHEMAS["sink_outbox"])
-    replay = stream.Replay(df, str(tmp_path / "in"), 3, ["record_id"])
-    replay.write()
+    in_parts(df, tmp_path / "in", "record_id", 3)
     received, marker = str(tmp_path / "received"), str(tmp_path / "failed-once")
     sink = concurrent.write_stream_concurrent("value", lambda: FlakyReceiver(received, marker, "value-150"))
 
     def outbox():
-        return stream.read_stream(spark, replay.pattern, SCHEMAS["sink_outbox"], max_files=replay.per_trigger)
+        return stream.read_stream(spark, str(tmp_path / "in"), SCHEMAS["sink_outbox"], max_files=1)
 
     with pytest.raises(Exception):
         run_available(outbox(), sink, str(tmp_path / "checkpoint"))
@@ -282,23 +271,17 @@ def test_failed_batch_is_delivered_after_restart(spark, tmp_path):
 
 def test_running_counts_continue_across_batches(spark, odd, tmp_path):
     from eventide.sources import stream
-    from eventide.sources.tables import SCHEMAS
     from eventide.streaming import stateful
     from eventide.streaming.runner import RunningCountTable, run_available
 
-    lines = spark.read.parquet(f"{odd}/text_lines.parquet")
-    replay = stream.Replay(lines, str(tmp_path / "in"), 3, ["line_id"])
-    replay.write(0, 1)
     sink = RunningCountTable(str(tmp_path / "out"), "word", ["line_id", "pos"], bucket_width=50)
 
-    def tokens():
-        src = stream.read_stream(spark, replay.pattern, SCHEMAS["text_lines"], max_files=replay.per_trigger)
-        return text.tokenize(src, "line", ("line_id",))
+    def count(spark, root, max_files, folder):
+        lines = stream.stream_table(spark, root, "text_lines", max_files)
+        run_available(text.tokenize(lines, "line", ("line_id",)), sink, f"{folder}/checkpoint")
+        return sink.read(spark, stateful.RUNNING_COUNT_SCHEMA)
 
-    run_available(tokens(), sink, str(tmp_path / "checkpoint"))
-    replay.write(1)
-    run_available(tokens(), sink, str(tmp_path / "checkpoint"))
-    assert_same(sink.read(spark, stateful.RUNNING_COUNT_SCHEMA), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
+    assert_same(run_with_restart(spark, odd, tmp_path, count, ["text_lines"]), odd, text_jobs.STREAMING_WORD_COUNT_SQL)
 
 
 def test_keyed_state_running_counts_match_sql(spark, odd, tmp_path):
@@ -356,11 +339,10 @@ def test_price_leader_table_with_small_buckets_and_three_batches(spark, odd, tmp
     from eventide.streaming.runner import RunningMaxByTable, run_available
 
     orders = spark.read.parquet(f"{odd}/regular_orders.parquet")
-    replay = stream.Replay(orders, str(tmp_path / "in"), 3, ["order_id"])
-    replay.write()
+    in_parts(orders, tmp_path / "in", "order_id", 3)
     sink = RunningMaxByTable(str(tmp_path / "out"), "product_name", "price", "order_id", ["price", "customer_name"],
                              bucket_width=5000)
-    src = stream.read_stream(spark, replay.pattern, SCHEMAS["regular_orders"], max_files=replay.per_trigger)
+    src = stream.read_stream(spark, str(tmp_path / "in"), SCHEMAS["regular_orders"], max_files=1)
     run_available(src.select("order_id", "product_name", "price", "customer_name"), sink, str(tmp_path / "ck"))
     assert_same(sink.read(spark, stateful.LEADER_SCHEMA), odd, order_jobs.PRODUCT_PRICE_LEADER_SQL)
 
