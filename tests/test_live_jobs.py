@@ -22,6 +22,7 @@ CASES = [
     (live_jobs.priced_order_delivery, order_jobs.TWO_TIER_ORDER_PRICING_SQL, ["regular_orders", "vip_orders"]),
     (live_jobs.ordered_reading_feed, live_jobs.ORDERED_READING_FEED_SQL, ["car_readings"]),
     (live_jobs.live_car_board, live_jobs.LIVE_CAR_BOARD_SQL, ["car_readings", "car_positions"]),
+    (live_jobs.hourly_revenue_corrections, live_jobs.HOURLY_REVENUE_CORRECTIONS_SQL, ["regular_orders"]),
     (stream_jobs.restartable_word_count, text_jobs.WORD_COUNT_SQL, ["text_lines"]),
     (stream_jobs.product_price_leader, order_jobs.PRODUCT_PRICE_LEADER_SQL, ["regular_orders"]),
     (stream_jobs.latest_leader_upsert, order_jobs.PRODUCT_PRICE_MAX_SQL, ["regular_orders"]),
