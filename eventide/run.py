@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from eventide.plans import car_jobs, geo_jobs, order_jobs, stream_jobs, table_jobs, text_jobs
+from eventide.plans import car_jobs, geo_jobs, live_jobs, order_jobs, report_jobs, stream_jobs, table_jobs, text_jobs
 
-MODULES = (text_jobs, order_jobs, car_jobs, geo_jobs, table_jobs, stream_jobs)
+MODULES = (text_jobs, order_jobs, car_jobs, geo_jobs, report_jobs, table_jobs, stream_jobs, live_jobs)
 # Table loaders of the job modules; they take (spark, root) too but only read a table.
 LOADERS = {"regular", "vip", "readings", "positions", "trips"}
 

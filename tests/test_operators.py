@@ -1,5 +1,6 @@
 """Generic operators: each equals a direct formulation on the odd tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import geo_ops, timeops, triggers
@@ -48,3 +49,30 @@ def test_geo_operators(spark, odd):
     d = geo_ops.trip_directions(geo_ops.trip_distances(trips), corrected=False)
     assert_same(d.select("trip_id", "heading"), odd,
                 f"SELECT trip_id, heading FROM ({geo_jobs.TRIP_HEADING_SQL})")
+
+
+@pytest.mark.parametrize("width", [1, 3, 1000])
+def test_visits_equal_a_plain_walk(spark, width):
+    """Random fixes made up for the test, with equal times; a visit needs two fixes in a row to begin or end."""
+    import random
+
+    from eventide.operators.visits import visits
+
+    rng = random.Random(width)
+    rows = [(car, rng.randrange(60), 100 * car + i, rng.random() < 0.5) for car in range(12) for i in range(rng.randrange(1, 40))]
+    want = []
+    for car in range(12):
+        walk = sorted(r for r in rows if r[0] == car)
+        number, visit = 0, None
+        for i, (_, ts, _, inside) in enumerate(walk):
+            sure = i + 1 < len(walk) and walk[i + 1][3] == inside
+            if sure and inside and visit is None:
+                number += 1
+                visit = [car, number, ts, None, 0, 0]
+                want.append(visit)
+            elif sure and not inside and visit is not None:
+                visit[3], visit = ts, None
+            if visit is not None:
+                visit[4 if inside else 5] += 1
+    fixes = spark.createDataFrame(rows, "car int, ts long, id long, inside boolean")
+    assert sorted(map(list, visits(fixes, "car", "ts", "id", F.col("inside"), width).collect())) == sorted(want)

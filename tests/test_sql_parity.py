@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import car_jobs, geo_jobs, order_jobs
+from eventide.plans import car_jobs, geo_jobs, order_jobs, report_jobs
 from tests.conftest import assert_same
 
 CASES = [
@@ -50,6 +50,10 @@ CASES = [
     (geo_jobs.cell_speed_map, geo_jobs.CELL_SPEED_MAP_SQL),
     (geo_jobs.busy_pickup_zones, geo_jobs.BUSY_PICKUP_ZONES_SQL),
     (geo_jobs.nearest_car_at_pickup, geo_jobs.NEAREST_CAR_AT_PICKUP_SQL),
+    (report_jobs.daily_product_sales, report_jobs.DAILY_PRODUCT_SALES_SQL),
+    (report_jobs.fleet_daily_report, report_jobs.FLEET_DAILY_REPORT_SQL),
+    (report_jobs.drive_logbook, report_jobs.DRIVE_LOGBOOK_SQL),
+    (report_jobs.geofence_visits, report_jobs.GEOFENCE_VISITS_SQL),
 ]
 
 
