@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.keyed import running_agg, running_count
+from eventide.session import run_dir
+from eventide.sources.tables import written
 
 BUCKET_MS = 3_600_000
 
@@ -36,7 +38,9 @@ def visits(fixes: DataFrame, key: str, ts: str, order: str, inside: Column, buck
     fixes of one visit then have the same last sure fix outside, which makes a visit a plain group.
     """
     rows = fixes.select(key, F.col(ts).alias("_ts"), F.col(order).alias("_id"), inside.alias("_in"))
-    rows = with_next(rows, key, ["_ts", "_id"], F.col("_in"), "_next_in", bucket_width)
+    # Every step below reads its input several times, so what goes into it is written once.
+    folder = run_dir(fixes.sparkSession, "visits")
+    rows = written(with_next(written(rows, f"{folder}/fixes"), key, ["_ts", "_id"], F.col("_in"), "_next_in", bucket_width), f"{folder}/pairs")
     place = F.struct("_ts", "_id")
     for name, side in (("_last_in", F.col("_in")), ("_last_out", ~F.col("_in"))):
         rows = running_agg(rows, key, ["_ts", "_id"], F.when(side & (F.col("_in") == F.col("_next_in")), place), "max", name, bucket_width)
@@ -46,6 +50,6 @@ def visits(fixes: DataFrame, key: str, ts: str, order: str, inside: Column, buck
               .agg(F.min(place).alias("_start"), F.count_if("_in").alias("fixes"), F.count_if(~F.col("_in")).alias("strays"))
               .select(key, "_within", F.col("_start._ts").alias("enter_ms"), F.col("_start._id").alias("_id"), "fixes", "strays"))
     # Spells inside and outside take turns.
-    spells = with_next(spells, key, ["enter_ms", "_id"], F.col("enter_ms"), "leave_ms", bucket_width).where("_within")
+    spells = with_next(written(spells, f"{folder}/spells"), key, ["enter_ms", "_id"], F.col("enter_ms"), "leave_ms", bucket_width).where("_within")
     numbered = running_count(spells, key, ["enter_ms", "_id"], "visit", bucket_width)
     return numbered.select(key, F.col("visit").cast("int").alias("visit"), "enter_ms", "leave_ms", "fixes", "strays")

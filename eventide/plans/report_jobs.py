@@ -10,7 +10,7 @@ from eventide.operators import timeops, visits
 from eventide.plans import order_jobs
 from eventide.plans.geo_jobs import _CELL, _INSIDE, TRIP_DISTANCE_KM_SQL
 from eventide.session import run_dir
-from eventide.sources.tables import load, utc_day_of_ms, utc_day_of_ts
+from eventide.sources.tables import load, utc_day_of_ms, utc_day_of_ts, written
 
 HOUR_MS = 3_600_000
 
@@ -126,6 +126,7 @@ def drive_logbook(spark: SparkSession, root: str) -> DataFrame:
     drives = timeops.sessions(readings, "car_id", "ts_ms", 300_000, sums={"driven": valid_speed()}, tops={"top_speed": valid_speed()})
     drives = drives.select("car_id", F.col("first_ts").alias("start_ms"), F.col("last_ts").alias("end_ms"), "readings",
                            (F.coalesce("driven", F.lit(0)) / 3600.0).alias("km"), "top_speed")
+    drives = written(drives, f"{run_dir(spark, 'logbook')}/drives")
     # Drives and fixes meet per car and hour, so a busy car is spread over many tasks.
     hour = lambda ms: F.floor(F.col(ms) / HOUR_MS)
     spans = drives.select("car_id", "start_ms", "end_ms", F.explode(F.sequence(hour("start_ms"), hour("end_ms"))).alias("hour"))

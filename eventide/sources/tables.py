@@ -159,6 +159,12 @@ def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(text)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utc_day_of_ms(ts_ms: str) -> "F.Column":
     """The UTC date of an epoch-millisecond column, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(86_400_000)).cast("int"))
