@@ -69,6 +69,19 @@ WITH f AS (SELECT DISTINCT car_id, ts_ms, point_id, {_INSIDE.format(lon='lon', l
 SELECT car_id, row_number() OVER (PARTITION BY car_id ORDER BY spell)::INTEGER AS visit, enter_ms, leave_ms, fixes, strays FROM l WHERE within
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT * FROM regular_orders UNION ALL SELECT * FROM vip_orders),
+     b AS (SELECT DISTINCT customer_name, order_ts::DATE AS day, lower(regexp_replace(trim(product_name, ' '), ' +', ' ', 'g')) AS product
+           FROM o WHERE customer_name IS NOT NULL AND trim(product_name, ' ') <> ''),
+     each AS (SELECT product, count(*) AS n FROM b GROUP BY product),
+     total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_name, day FROM b)),
+     pairs AS (SELECT x.product AS product_a, y.product AS product_b, count(*)::BIGINT AS baskets
+               FROM b x JOIN b y ON x.customer_name = y.customer_name AND x.day = y.day AND x.product < y.product GROUP BY ALL)
+SELECT product_a, product_b, baskets, a.n::BIGINT AS baskets_a, z.n::BIGINT AS baskets_b,
+       (baskets * (SELECT n FROM total))::DOUBLE / (a.n * z.n)::DOUBLE AS lift
+FROM pairs JOIN each a ON a.product = product_a JOIN each z ON z.product = product_b
+"""
+
 
 def product_key(name: str) -> Column:
     """A product's name in lower case, without outer spaces and with single inner ones."""
@@ -142,3 +155,24 @@ def geofence_visits(spark: SparkSession, root: str) -> DataFrame:
     """Every car's visits to New York, in which a single stray fix changes nothing."""
     fixes = load(spark, root, "car_positions").where(F.col("car_id").isNotNull() & geo.usable("lon", "lat")).dropDuplicates(["point_id"])
     return visits.visits(fixes, "car_id", "ts_ms", "point_id", geo.inside("lon", "lat"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, with how much more often than chance.
+
+    A basket is a customer's distinct products of a day. Equal baskets are counted first, so each kind of
+    basket gives its pairs once however many customers bought it. ``lift`` is 1 for products bought independently.
+    """
+    orders = order_jobs.regular(spark, root).unionByName(order_jobs.vip(spark, root)).withColumn("product", product_key("product_name"))
+    kinds = (orders.where("customer_name IS NOT NULL AND product <> ''").groupBy("customer_name", utc_day_of_ts("order_ts").alias("day"))
+             .agg(F.sort_array(F.collect_set("product")).alias("products")).groupBy("products").agg(F.count("*").alias("n")))
+    kinds = written(kinds, f"{run_dir(spark, 'baskets')}/kinds")
+    each = kinds.select(F.explode("products").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("n"))
+    firsts = kinds.select("products", "n", F.posexplode("products").alias("at", "product_a"))
+    rest = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = firsts.select("product_a", F.explode(rest).alias("product_b"), "n").groupBy("product_a", "product_b").agg(F.sum("n").alias("baskets"))
+    for side in ("a", "b"):
+        pairs = pairs.join(each.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    share = F.col("baskets").cast("double") * kinds.select(F.sum("n")).scalar()
+    return pairs.withColumn("lift", share / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", "lift")

@@ -54,6 +54,7 @@ CASES = [
     (report_jobs.fleet_daily_report, report_jobs.FLEET_DAILY_REPORT_SQL),
     (report_jobs.drive_logbook, report_jobs.DRIVE_LOGBOOK_SQL),
     (report_jobs.geofence_visits, report_jobs.GEOFENCE_VISITS_SQL),
+    (report_jobs.products_bought_together, report_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
