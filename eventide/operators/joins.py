@@ -16,13 +16,14 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               width: int) -> DataFrame:
     """Inner join on ``left_key == right_key`` and ``|right_ts - left_ts| <= width`` (integer times).
 
-    Null keys and null times never match. Repeated rows on either side multiply the pairs.
+    Null keys and null times never match. Repeated rows on either side multiply the pairs. Both sides
+    are shuffled: Spark would judge the right one by its size before the copies and might broadcast it.
     """
     lb = left.where(F.col(left_key).isNotNull() & F.col(left_ts).isNotNull()).withColumn(
         "_band", F.floor(F.col(left_ts) / F.lit(width)).cast("long"))
     rb = right.where(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull()).withColumn(
         "_rband", F.explode(F.sequence(F.floor(F.col(right_ts) / F.lit(width)).cast("long") - 1,
-                                       F.floor(F.col(right_ts) / F.lit(width)).cast("long") + 1)))
+                                       F.floor(F.col(right_ts) / F.lit(width)).cast("long") + 1))).hint("merge")
     cond = ((lb[left_key] == rb[right_key]) & (lb["_band"] == rb["_rband"])
             & (F.abs(rb[right_ts] - lb[left_ts]) <= F.lit(width)))
     return lb.join(rb, cond, "inner").drop("_band", "_rband")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,15 +201,15 @@ def hot_cells_hourly(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("hour_start", "cell").agg(F.count(F.lit(1)).alias("points")))
 
 
-def cell_paths(df: DataFrame, corrected: bool, vectorized: bool = True) -> DataFrame:
-    """Every inside trip with the list of cells its straight path crosses.
+def cell_paths(df: DataFrame, corrected: bool, vectorized: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Every inside trip with the list of cells its straight path crosses, and its columns ``keep``.
 
     ``vectorized=False`` runs the walk as a pure column expression instead of the numpy kernel.
     """
     if vectorized:
         ship_package(df.sparkSession)
     walk = geo.path_cells if vectorized else geo.path_cells_expr
-    return inside_trips(df).select("trip_id", walk("lon1", "lat1", "lon2", "lat2", corrected).alias("cells"))
+    return inside_trips(df).select("trip_id", *keep, walk("lon1", "lat1", "lon2", "lat2", corrected).alias("cells"))
 
 
 def trip_cell_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +301,8 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
 
     The readings are matched by a band join on car and time (``operators.joins.band_join``), which
     copies the far fewer pickups into neighbouring time bands; a
-    trip's speed is computed once per distinct trip and joined back to its path cells.
+    trip's speed is computed once per distinct trip and joined to the trips before their paths are
+    walked, so the many path cells are only counted.
     """
     from eventide.operators import joins
 
@@ -310,9 +313,9 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
                 .select(F.col("car_id").alias("r_car_id"), "ts_ms", "speed"))
     pairs = joins.band_join(readings, pickups, "r_car_id", "car_id", "ts_ms", "pickup_ms", 60_000)
     speeds = pairs.groupBy("trip_id").agg(F.avg("speed").alias("trip_speed"))
-    cells = cell_paths(t, True).select("trip_id", F.explode("cells").alias("cell"))
-    return (cells.join(speeds, "trip_id").groupBy("cell")
-            .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_speed").alias("avg_speed")))
+    timed = t.join(speeds.hint("merge"), "trip_id")
+    cells = cell_paths(timed, True, keep=["trip_speed"]).select("trip_speed", F.explode("cells").alias("cell"))
+    return (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_speed").alias("avg_speed")))
 
 
 def trip_starts(spark: SparkSession, root: str) -> DataFrame:

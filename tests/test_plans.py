@@ -33,3 +33,9 @@ def test_geofence_reaches_the_scan(spark, small):
 def test_counts_combine_before_the_shuffle(spark, small):
     plan = _plan(text_jobs.word_count(spark, small))
     assert "partial_count" in plan and "ReadSchema: struct<line:string>" in plan
+
+
+@pytest.mark.parametrize("job", [geo_jobs.cell_speed_map, car_jobs.nyc_speed_by_car], ids=lambda j: j.__name__)
+def test_band_joins_are_not_broadcast(spark, small, job):
+    plan = _plan(job(spark, small))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan, plan
