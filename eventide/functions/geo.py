@@ -35,6 +35,8 @@ class Grid:
 
 
 NYC = Grid()
+# A step of the walk holds some 50 bytes per cell and trip, so this bounds a worker's memory.
+_WALKED_AT_ONCE = 1_000
 
 
 def _c(c: str | Column) -> Column:
@@ -241,16 +243,24 @@ def walk_cells(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, c
 
 def _walk_series(corrected: bool, columns: int):
     def run(x1: pd.Series, y1: pd.Series, x2: pd.Series, y2: pd.Series) -> pd.Series:
-        known = (x1.notna() & y1.notna() & x2.notna() & y2.notna()).to_numpy()
-        out = pd.Series([None] * len(x1), dtype=object)
-        if known.any():
-            walked = walk_cells(x1[known].to_numpy(np.int64), y1[known].to_numpy(np.int64),
-                                x2[known].to_numpy(np.int64), y2[known].to_numpy(np.int64), corrected, columns)
-            out[np.flatnonzero(known)] = pd.Series(walked, dtype=object).to_numpy()
-        return out
+        known = np.flatnonzero(x1.notna() & y1.notna() & x2.notna() & y2.notna())
+        out = np.full(len(x1), None, dtype=object)
+        for at in range(0, len(known), _WALKED_AT_ONCE):
+            part = known[at:at + _WALKED_AT_ONCE]
+            for i, cells in zip(part, walk_cells(*[c.iloc[part].to_numpy(np.int64) for c in (x1, y1, x2, y2)], corrected, columns)):
+                out[i] = cells
+        return pd.Series(out)
     return run
 
 
+def cells_of(paths: str | Column) -> Column:
+    """A row per cell of every path. Rows without a path give a null cell.
+
+    Unlike ``explode``, this adds no filter on empty paths, for which Spark would walk every path twice.
+    """
+    return F.explode_outer(paths)
+
+
 def path_cells(lon1, lat1, lon2, lat2, corrected: bool = False, grid: Grid = NYC) -> Column:
     """The cells a straight trip crosses, as ``array<int>`` (same lists as ``path_cells_expr``).
 

@@ -32,7 +32,7 @@ def path_traffic(trips: DataFrame, start: tuple[str, str] = ("lon1", "lat1"), en
 
     ship_package(trips.sparkSession)
     kept = trips.where(geo.inside(*start, grid) & geo.inside(*end, grid))
-    cells = kept.select(F.explode(geo.path_cells(*start, *end, corrected, grid)).alias("cell"))
+    cells = kept.select(geo.cells_of(geo.path_cells(*start, *end, corrected, grid)).alias("cell"))
     return cells.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -222,7 +222,7 @@ def trip_cell_paths_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic(df: DataFrame, corrected: bool) -> DataFrame:
     """Path entries per cell over all inside trips (partial counts combine before the shuffle)."""
-    cells = cell_paths(df, corrected).select(F.explode("cells").alias("cell"))
+    cells = cell_paths(df, corrected).select(geo.cells_of("cells").alias("cell"))
     return cells.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -314,7 +314,7 @@ def cell_speed_map(spark: SparkSession, root: str) -> DataFrame:
     pairs = joins.band_join(readings, pickups, "r_car_id", "car_id", "ts_ms", "pickup_ms", 60_000)
     speeds = pairs.groupBy("trip_id").agg(F.avg("speed").alias("trip_speed"))
     timed = t.join(speeds.hint("merge"), "trip_id")
-    cells = cell_paths(timed, True, keep=["trip_speed"]).select("trip_speed", F.explode("cells").alias("cell"))
+    cells = cell_paths(timed, True, keep=["trip_speed"]).select("trip_speed", geo.cells_of("cells").alias("cell"))
     return (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_speed").alias("avg_speed")))
 
 

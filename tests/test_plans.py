@@ -39,3 +39,8 @@ def test_counts_combine_before_the_shuffle(spark, small):
 def test_band_joins_are_not_broadcast(spark, small, job):
     plan = _plan(job(spark, small))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan, plan
+
+
+@pytest.mark.parametrize("job", [geo_jobs.path_traffic_corrected, geo_jobs.cell_speed_map], ids=lambda j: j.__name__)
+def test_every_path_is_walked_once(spark, small, job):
+    assert _plan(job(spark, small)).count("ArrowEvalPython [") == 1
