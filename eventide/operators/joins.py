@@ -48,7 +48,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     if bucket_seconds:
         lw = lw.withColumn("_band", F.floor(F.unix_seconds(F.col(left_time)) / F.lit(bucket_seconds)).cast("long"))
         rband = F.floor(F.unix_seconds(F.col(right_time)) / F.lit(bucket_seconds)).cast("long")
-        rw = rw.withColumn("_rband", F.explode(F.sequence(rband - 1, rband + 1)))
+        rw = rw.withColumn("_rband", F.explode(F.sequence(rband - 1, rband + 1))).hint("merge")
         cond = ((lw[left_key] == rw[right_key]) & (lw["_band"] == rw["_rband"])
                 & (rw[right_time] >= lw[left_time] + F.expr(f"INTERVAL {lower}"))
                 & (rw[right_time] <= lw[left_time] + F.expr(f"INTERVAL {upper}")))

@@ -16,6 +16,7 @@ from eventide.plans import order_jobs
 from eventide.session import run_dir
 from eventide.sources import concurrent, stream
 from eventide.streaming import stateful
+from eventide.streaming.joined import JoinedPairs, both_sides
 from eventide.streaming.runner import (BatchTable, RunningCountTable, RunningMaxByTable, VersionedTable,
                                        run_available)
 
@@ -184,10 +185,10 @@ def checkpointed_sink_delivery(spark: SparkSession, root: str, threads: int = co
 
 
 def reading_position_join(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
-    """Readings joined to the same car's position fixes within one second, as a stream-stream join.
+    """Readings joined to the same car's position fixes within one second, both read as streams.
 
-    Both sides carry event-time watermarks of ten minutes, so buffered rows that can no longer
-    find a partner leave the join state; the key also holds a time bucket against hot cars.
+    Both sides have event-time watermarks of ten minutes, so rows that can no longer find a partner
+    are not kept for later micro-batches; the join key also holds a time bucket against hot cars.
     """
     from eventide.operators import joins
 
@@ -195,14 +196,16 @@ def reading_position_join(spark: SparkSession, root: str, max_files: int | None
     r = (stream.stream_table(spark, root, "car_readings", max_files).where(F.col("ts_ms").isNotNull())
          .select("reading_id", "car_id", F.col("ts_ms").alias("reading_ts_ms"), "speed")
          .withColumn("r_time", F.timestamp_millis("reading_ts_ms")))
-    p = (stream.stream_table(spark, root, "car_positions", max_files)
+    p = (stream.stream_table(spark, root, "car_positions", max_files).where(F.col("ts_ms").isNotNull())
          .select("point_id", F.col("car_id").alias("p_car_id"), F.col("ts_ms").alias("point_ts_ms"), "lon", "lat")
          .withColumn("p_time", F.timestamp_millis("point_ts_ms")))
-    pairs = joins.interval_join(r, p, "car_id", "p_car_id", "r_time", "p_time", "-1 second", "1 second",
-                                "10 minutes", "10 minutes", bucket_seconds=1)
-    out = pairs.select("reading_id", "point_id", "car_id", "reading_ts_ms", "point_ts_ms", "speed", "lon", "lat")
-    sink = BatchTable(f"{base}/out")
-    run_available(out, sink, f"{base}/checkpoint")
+
+    def close(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+        return joins.interval_join(readings, fixes, "car_id", "p_car_id", "r_time", "p_time", "-1 second", "1 second",
+                                   "10 minutes", "10 minutes", bucket_seconds=1).drop("p_car_id", "r_time", "p_time")
+
+    sink = JoinedPairs(f"{base}/out", close, ["reading_ts_ms", "point_ts_ms"], reach=1_000, delay=600_000)
+    run_available(both_sides(r, p), sink, f"{base}/checkpoint")
     return sink.read(spark, "reading_id bigint, point_id bigint, car_id int, reading_ts_ms bigint, "
                             "point_ts_ms bigint, speed int, lon float, lat float")
 

@@ -11,6 +11,7 @@ from eventide.plans import car_jobs, live_jobs, order_jobs, stream_jobs, table_j
 from eventide.sources import concurrent
 from eventide.sources.stream import read_stream
 from eventide.sources.tables import load
+from eventide.streaming.joined import JoinedPairs, both_sides
 from eventide.streaming.ordered import OrderedFeed
 from eventide.streaming.runner import BatchTable, run_available
 from eventide.streaming.timers import process_with_timers, timer_state
@@ -126,3 +127,15 @@ def test_processing_time_timers(spark, tmp_path):
         found = [r["key"] for r in sink.read(spark, "key long, fired_ms long").collect()] if query.lastProgress else []
     query.stop()
     assert sorted(found) == [0, 0, 1, 1, 2, 2]
+
+
+def test_pairs_are_found_across_micro_batches_with_few_rows_kept(spark, tmp_path):
+    """A repeated micro-batch adds nothing, and only the latest rows wait for the next one."""
+    close = lambda a, b: a.join(b, F.abs(F.col("t") - F.col("u")) <= 5)
+    sink = JoinedPairs(str(tmp_path), close, ["t", "u"], reach=5, delay=100)
+    frame = lambda a, b: both_sides(spark.createDataFrame([(t,) for t in a], "t long"), spark.createDataFrame([(u,) for u in b], "u long"))
+    for number, (a, b) in enumerate([([0, 10, 998], [3]), ([], [1000, 1001]), ([1003], []), ([1003], [])]):
+        sink(frame(a, b), min(number, 2))
+    assert sorted(map(tuple, sink.read(spark, "t long, u long").collect())) == [(0, 3), (998, 1000), (998, 1001), (1003, 1000), (1003, 1001)]
+    kept = spark.read.parquet(f"{tmp_path}/kept/version=2").selectExpr("coalesce(left.t, right.u)").collect()
+    assert sorted(r[0] for r in kept) == [998, 1000, 1001, 1003]
