@@ -2,6 +2,7 @@
 
 import os
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from eventide.sources.tables import load
 from eventide.streaming.joined import JoinedPairs, both_sides
 from eventide.streaming.ordered import OrderedFeed
 from eventide.streaming.runner import BatchTable, run_available
-from eventide.streaming.timers import process_with_timers, timer_state
+from eventide.streaming.timers import FollowUps, process_with_timers, timer_state
 from tests.conftest import assert_same, in_parts, run_with_restart
 
 CASES = [
@@ -139,3 +140,30 @@ def test_pairs_are_found_across_micro_batches_with_few_rows_kept(spark, tmp_path
     assert sorted(map(tuple, sink.read(spark, "t long, u long").collect())) == [(0, 3), (998, 1000), (998, 1001), (1003, 1000), (1003, 1001)]
     kept = spark.read.parquet(f"{tmp_path}/kept/version=2").selectExpr("coalesce(left.t, right.u)").collect()
     assert sorted(r[0] for r in kept) == [998, 1000, 1001, 1003]
+
+
+class Store(dict):
+    """A state handle with one map and its timers in memory, made up for the test."""
+
+    def __init__(self):
+        self.timers = []
+        self.containsKey, self.getValue, self.updateValue, self.removeKey = self.__contains__, self.__getitem__, self.__setitem__, self.pop
+        self.registerTimer, self.deleteTimer = self.timers.append, self.timers.remove
+
+    def getMapState(self, *args):
+        return self
+
+
+def test_follow_ups_of_many_days_share_a_timer(spark):
+    import pandas as pd
+
+    day, store, logic = 86_400_000, Store(), FollowUps({"day": 86_400_000, "week": 7 * 86_400_000})
+    logic.init(store)
+    clock = lambda now: SimpleNamespace(getCurrentWatermarkInMs=lambda: now)
+    orders = pd.DataFrame({"id": range(100), "ts_ms": [i * day for i in range(100)]})
+    assert not list(logic.handleInputRows(("a",), iter([orders]), clock(0)))
+    assert store.timers == [day]
+    fired = list(logic.handleExpiredTimer(("a",), clock(50 * day), SimpleNamespace(getExpiryTimeInMs=lambda: day)))
+    assert sum(len(f) for f in fired) == 50 + 44 and store.timers == [day, 51 * day] and list(store) == [(51 * day,)]
+    fired = list(logic.handleExpiredTimer(("a",), clock(200 * day), SimpleNamespace(getExpiryTimeInMs=lambda: 51 * day)))
+    assert sum(len(f) for f in fired) == 200 - 94 and not store
