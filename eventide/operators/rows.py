@@ -119,3 +119,12 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[int], object],
             close_resource(resource)
 
     return df.mapInPandas(run, schema)
+
+
+def without_copies(df: DataFrame, key: str, rows_per_task: int = 500_000) -> DataFrame:
+    """One row per value of ``key``; a large stored table is dealt over so many tasks that none holds much more
+    than ``rows_per_task`` rows."""
+    tasks = df.count() // rows_per_task
+    if tasks > df.sparkSession.sparkContext.defaultParallelism:
+        df = df.repartition(tasks, key)
+    return df.dropDuplicates([key])

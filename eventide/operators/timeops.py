@@ -85,26 +85,27 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, bucket_width: int = 3_6
     """Sessions per key: rows sorted by ``ts``, a new session after a gap greater than ``gap``.
 
     Returns ``key, first_ts, last_ts, readings``, then the sum of each column of ``sums`` and the highest
-    value of each of ``tops`` over the session's rows. Equal times are first counted together; the gap
-    before the first row of a time bucket comes from the last time of the key's previous bucket,
-    and the session start is a running maximum over time buckets.
+    value of each of ``tops`` over the session's rows. Rows of one slot of ``gap`` are never a gap apart,
+    so each slot is first reduced to a row. The gap before the first slot of a time bucket comes from the
+    last time of the key's previous bucket, and the session start is a running maximum over time buckets.
     """
     extra = [(F.sum, name, column) for name, column in (sums or {}).items()] + [(F.max, name, column) for name, column in (tops or {}).items()]
-    pts = (df.where(F.col(ts).isNotNull()).groupBy(key, ts)
-           .agg(F.count(F.lit(1)).alias("_n"), *[agg(column).alias(name) for agg, name, column in extra])
-           .withColumn("_b", _time_bucket(ts, bucket_width)))
-    edges = pts.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
+    slots = (df.where(F.col(ts).isNotNull()).groupBy(key, _time_bucket(ts, max(gap, 1)).alias("_slot"))
+             .agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"), F.count(F.lit(1)).alias("_n"),
+                  *[agg(column).alias(name) for agg, name, column in extra])
+             .withColumn("_b", _time_bucket("_from", bucket_width)))
+    edges = slots.groupBy(key, "_b").agg(F.max("_to").alias("_last"))
     edges = edges.select(F.col(key).alias("_ek"), F.col("_b").alias("_eb"),
                          F.lag("_last").over(Window.partitionBy(key).orderBy("_b")).alias("_prev_last"))
-    prev = F.lag(ts).over(Window.partitionBy(key, "_b").orderBy(ts))
-    with_prev = pts.join(edges, (pts[key] == edges["_ek"]) & (pts["_b"] == edges["_eb"]), "left")
+    prev = F.lag("_to").over(Window.partitionBy(key, "_b").orderBy("_from"))
+    with_prev = slots.join(edges, (slots[key] == edges["_ek"]) & (slots["_b"] == edges["_eb"]), "left")
     with_prev = with_prev.withColumn("_prev", F.coalesce(prev, F.col("_prev_last")))
-    start = F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > F.lit(gap)), F.col(ts))
+    start = F.when(F.col("_prev").isNull() | (F.col("_from") - F.col("_prev") > F.lit(gap)), F.col("_from"))
     names = [name for _, name, _ in extra]
-    starts = with_prev.select(key, ts, "_n", *names, start.alias("_start"))
-    tagged = running_agg(starts, key, [ts], F.col("_start"), "max", "_session", bucket_width)
+    starts = with_prev.select(key, "_from", "_to", "_n", *names, start.alias("_start"))
+    tagged = running_agg(starts, key, ["_from"], F.col("_start"), "max", "_session", bucket_width)
     return (tagged.groupBy(key, "_session")
-            .agg(F.max(ts).alias("last_ts"), F.sum("_n").cast("long").alias("readings"), *[agg(name).alias(name) for agg, name, _ in extra])
+            .agg(F.max("_to").alias("last_ts"), F.sum("_n").cast("long").alias("readings"), *[agg(name).alias(name) for agg, name, _ in extra])
             .select(key, F.col("_session").alias("first_ts"), "last_ts", "readings", *names))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.operators import timeops, visits
+from eventide.operators import rows, timeops, visits
 from eventide.plans import order_jobs
 from eventide.plans.geo_jobs import _CELL, _INSIDE, TRIP_DISTANCE_KM_SQL
 from eventide.session import run_dir
@@ -135,7 +135,7 @@ def fleet_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drive_logbook(spark: SparkSession, root: str) -> DataFrame:
     """Each car's drives with start, end, kilometres and top speed, and the first and last grid cell by GPS."""
-    readings = load(spark, root, "car_readings").dropDuplicates(["reading_id"])
+    readings = rows.without_copies(load(spark, root, "car_readings").select("reading_id", "car_id", "ts_ms", "speed"), "reading_id")
     drives = timeops.sessions(readings, "car_id", "ts_ms", 300_000, sums={"driven": valid_speed()}, tops={"top_speed": valid_speed()})
     drives = drives.select("car_id", F.col("first_ts").alias("start_ms"), F.col("last_ts").alias("end_ms"), "readings",
                            (F.coalesce("driven", F.lit(0)) / 3600.0).alias("km"), "top_speed")
@@ -146,7 +146,7 @@ def drive_logbook(spark: SparkSession, root: str) -> DataFrame:
     fixes = load(spark, root, "car_positions").where(F.col("car_id").isNotNull() & geo.inside("lon", "lat")).select(
         "car_id", "ts_ms", "point_id", geo.cell("lon", "lat").alias("cell"), hour("ts_ms").alias("hour"))
     place = F.struct("ts_ms", "point_id", "cell")
-    cells = fixes.join(spans, ["car_id", "hour"]).where("ts_ms BETWEEN start_ms AND end_ms").groupBy("car_id", "start_ms").agg(
+    cells = fixes.join(spans.hint("merge"), ["car_id", "hour"]).where("ts_ms BETWEEN start_ms AND end_ms").groupBy("car_id", "start_ms").agg(
         F.min(place)["cell"].alias("first_cell"), F.max(place)["cell"].alias("last_cell"))
     return drives.join(cells, ["car_id", "start_ms"], "left").select(*drives.columns, "first_cell", "last_cell")
 

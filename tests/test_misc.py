@@ -94,3 +94,20 @@ def test_every_task_opens_and_closes_one_resource(spark, tmp_path, fails):
     else:
         assert sorted(r.id for r in out.collect()) == list(range(0, 60_000, 2))
         assert sorted(os.listdir(folder)) == [f"{i}-{what}" for i in range(3) for what in ("close", "open")]
+
+
+def test_a_large_table_loses_its_copies_in_small_tasks(spark):
+    from eventide.operators import rows
+
+    twice = spark.range(1000).union(spark.range(1000))
+    once = rows.without_copies(twice, "id", rows_per_task=100)
+    assert once.rdd.getNumPartitions() == 20 and once.count() == 1000
+
+
+def test_sessions_first_reduce_the_rows_of_a_gap(spark):
+    """Times exactly a gap apart belong together, in whatever slot they fall."""
+    from eventide.operators import timeops
+
+    times = [-5, 0, 9, 10, 20, 31, 39, 49, 60, 3_600_001]
+    found = timeops.sessions(spark.createDataFrame([(1, t) for t in times], "k int, t long"), "k", "t", 10, bucket_width=30)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(-5, 20, 5), (31, 49, 3), (60, 60, 1), (3_600_001, 3_600_001, 1)]
